@@ -71,12 +71,18 @@ def duck_rows(con, sql: str):
     return rel.columns, rows
 
 
-def diff(spark_df, con, sql: str, digits: int = 9) -> str | None:
-    """None when the two results hold the same rows and column names; else a description."""
+def diff(spark_df, con, sql: str, digits: int = 9, keep=None) -> str | None:
+    """None when the two results hold the same rows and column names; else a description.
+
+    `keep`, when given, selects the rows to compare on both sides.
+    """
     cols, d = duck_rows(con, sql)
     if list(cols) != list(spark_df.columns):
         return f"columns differ: {spark_df.columns} vs {cols}"
-    s = norm_rows(spark_rows(spark_df), digits)
+    s = spark_rows(spark_df)
+    if keep is not None:
+        s, d = [r for r in s if keep(r)], [r for r in d if keep(r)]
+    s = norm_rows(s, digits)
     d = norm_rows(d, digits)
     if len(s) != len(d):
         return f"row counts differ: {len(s)} vs {len(d)}"
