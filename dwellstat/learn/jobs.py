@@ -10,7 +10,6 @@ the leaderboard) reload them by name instead of refitting.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -81,13 +80,7 @@ def prepare(features: DataFrame, seed: int = preset.SEED) -> Prepared:
 
 def store_dir(spark: SparkSession, folder: str) -> str:
     """Model store of a data folder; the key covers the folder and its files' sizes and times."""
-    fs, path = workspace.hadoop_fs(spark, folder)
-    parts = [os.path.abspath(folder)]
-    if fs.exists(path):
-        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    key = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(workspace.work_root(spark), "models", key)
+    return os.path.join(workspace.work_root(spark), "models", workspace.folder_fingerprint(spark, folder))
 
 
 def _parallel(fns):

@@ -19,6 +19,9 @@ from dwellstat import preset
 from dwellstat.functions import recode as R
 from dwellstat.operators.lookups import join_small, keep_members
 
+# Version of the clean and feature rules; part of the key of every written feature table.
+RULES_VERSION = "1"
+
 CLEAN_DERIVED = [
     "YEAR",
     "MAIN_FUEL_STD",

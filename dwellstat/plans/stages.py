@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellstat.operators import pipeline
+from dwellstat.plans import workspace
 from dwellstat.sources import archives, tables
 
 
@@ -32,5 +33,22 @@ def clean_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> Da
     return pipeline.clean_certificates(core_rows(spark, folder, keep), labels, keep=keep)
 
 
-def feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> DataFrame:
+def build_feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> DataFrame:
+    """The feature table as one lazy plan from the landed tables."""
     return pipeline.build_features(clean_rows(spark, folder, keep))
+
+
+def feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> DataFrame:
+    """The feature table of a data folder, built once and then read back as Parquet.
+
+    Reports, tests and models all start here; building it once per folder
+    (keyed by the folder's file listing) means each of them is a pruned
+    Parquet scan instead of a re-run of the clean and feature stages.
+    """
+    keep = list(keep)
+    key = (f"v{pipeline.RULES_VERSION}-" + workspace.folder_fingerprint(spark, folder)
+           + ("-" + "-".join(keep) if keep else ""))
+    table = workspace.materialized(spark, "features", key,
+                                   lambda: build_feature_rows(spark, folder, keep), ["YEAR"])
+    cols = pipeline.FEATURE_COLUMNS + [c for c in keep if c not in pipeline.FEATURE_COLUMNS]
+    return table.select(*cols)

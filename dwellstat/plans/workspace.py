@@ -54,3 +54,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def folder_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short key for a data folder: its path and the names, sizes and times of its entries."""
+    import hashlib
+    fs, path = hadoop_fs(spark, folder)
+    parts = [os.path.abspath(folder) if "://" not in folder else folder]
+    if fs.exists(path):
+        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, name: str, key: str, build, partition_by: list[str] | None = None):
+    """Read a table written once per key under the work root, writing it first if absent.
+
+    The table is written to a private staging folder and moved into place in
+    one rename, so concurrent or interrupted runs never expose a partial table.
+    """
+    target = os.path.join(work_root(spark), "tables", f"{name}-{key}")
+    if not exists(spark, os.path.join(target, "_SUCCESS")):
+        staging = os.path.join(work_root(spark), "tables", f"_staging-{name}-{uuid.uuid4().hex}")
+        writer = build().write.mode("error")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staging)
+        if not rename(spark, staging, target) and not exists(spark, os.path.join(target, "_SUCCESS")):
+            raise RuntimeError(f"could not move {staging} into {target}")
+    return spark.read.parquet(target)
