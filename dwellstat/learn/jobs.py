@@ -41,7 +41,7 @@ LABEL = "__label"
 CLASS = "__class"
 THREADS = 4
 
-# Reference settings of the candidate learners.
+# Default settings of the candidate learners.
 GRID_TREES = [150, 250, 350]
 GRID_DEPTH = [2, 3]
 GRID_RATE = [0.05, 0.1]
@@ -165,7 +165,7 @@ def _label_sd(df: DataFrame) -> tuple[int, float]:
 
 
 def regressor_specs(p: Prepared, seed: int = preset.SEED) -> dict:
-    """Spark ML estimators with the reference settings (penalties mapped to Spark's scaling)."""
+    """Spark ML estimators with the default learner settings (penalties mapped to Spark's scaling)."""
     n, sd = _label_sd(p.train_v)
     base = {"featuresCol": FEATURES, "labelCol": LABEL}
     return {

@@ -1,4 +1,4 @@
-"""The report and audit jobs stated in plain SQL (DuckDB dialect), as test references.
+"""The report and audit jobs stated in plain SQL (DuckDB dialect), for the tests.
 
 Each constant reads the tables `certificates`, `archive_files`, `authorities`
 and `registry_lines` and returns what the job of the same name in

@@ -1,7 +1,7 @@
 """Batch statements (DuckDB dialect) of what the streaming and registry jobs return.
 
 A stream consumed to the end must equal the batch result over the same
-rows, so these serve as the tests' references.
+rows, so the tests compare the two.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ def apply(spark, values, expr, typ="string"):
     return [r[0] for r in one_col(spark, values, typ).select(expr(F.col("v"))).collect()]
 
 
-def test_policy_period_reference_cases(spark):
+def test_policy_period_known_cases(spark):
     years = [2008, 2014, 2017, 2019, 2023, 1999]
     assert apply(spark, years, R.policy_period, "int") == [
         "Pre-GreenDeal", "GreenDeal-ECO1", "ECO2", "MEES", "Post-Strategy", "Other"]
@@ -125,7 +125,7 @@ def feature_like(spark, rows):
     return pipeline.build_features(clean)
 
 
-def test_validation_reference_row_passes(spark):
+def test_validation_valid_row_passes(spark):
     out = quality.validate_dataset(feature_like(spark, [core_row()])).first()
     assert out["ok"] is True and out["n_issues"] == 0
 
