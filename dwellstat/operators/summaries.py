@@ -170,42 +170,63 @@ def yearly_means_for(features: DataFrame, labels: Sequence[str],
             .orderBy("YEAR", label_col))
 
 
+def _masked_moments(width: int, shift: list[float]):
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        acc = [np.zeros((width, width)) for _ in range(4)]
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64) - np.array(shift)
+            m = (~np.isnan(x)).astype(np.float64)
+            x0 = np.where(m > 0, x, 0.0)
+            acc[0] += m.T @ m
+            acc[1] += x0.T @ m
+            acc[2] += (x0 * x0).T @ m
+            acc[3] += x0.T @ x0
+        yield pd.DataFrame({"k": [0, 1, 2, 3], "m": [a.ravel().tolist() for a in acc]})
+    return run
+
+
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = preset.CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation for every ordered pair, over pairwise-complete rows.
 
-    One aggregate computes each unordered pair once; r is null when fewer
-    than two pairs exist or either side is constant on them.
+    Each Arrow batch contributes four masked cross-product matrices (pair
+    counts, sums, sums of squares and co-moments of the rows where both
+    columns are present), summed in one small shuffle; only 4 x k x k
+    numbers reach the driver. r is null when fewer than two pairs exist or
+    either side is constant on them.
     """
+    import numpy as np
     cols = [c for c in columns if c in features.columns]
+    k = len(cols)
     x = features.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    pairs = []
+    means = x.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = [float(means[c] or 0.0) for c in cols]
+    part = x.mapInPandas(_masked_moments(k, shift), "k int, m array<double>")
+    summed = (part.select("k", F.posexplode("m").alias("pos", "v")).groupBy("k", "pos")
+              .agg(F.sum("v").alias("v")).collect())
+    mats = np.zeros((4, k * k))
+    for r in summed:
+        mats[r["k"], r["pos"]] = r["v"]
+    n, sa, saa, sab = (m.reshape(k, k) for m in mats)
+    rows = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            pairs.append((a, b, tag))
-            aggs += [F.corr(a, b).alias(f"r_{tag}"), F.regr_count(b, a).alias(f"n_{tag}"),
-                     F.regr_sxx(b, a).alias(f"sxx_{tag}"), F.regr_syy(b, a).alias(f"syy_{tag}")]
-    wide = x.agg(*aggs)
-    stacked = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}")
-        ok = (n >= 2) & (F.col(f"sxx_{tag}") > 0) & (F.col(f"syy_{tag}") > 0)
-        r = F.when(ok, F.least(F.greatest(F.col(f"r_{tag}"), F.lit(-1.0)), F.lit(1.0)))
-        if a == b:
-            r = F.when(ok, F.lit(1.0))
-        entry = F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r"),
-                         n.cast("bigint").alias("n_pairs"))
-        stacked.append(entry)
-        if a != b:
-            stacked.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    r.alias("r"), n.cast("bigint").alias("n_pairs")))
-    out = wide.select(F.explode(F.array(*stacked)).alias("e")).select("e.*")
-    order = {c: i for i, c in enumerate(cols)}
-    rank_a = R.level_rank("col_a", cols)
-    rank_b = R.level_rank("col_b", cols)
-    del order
-    return out.orderBy(rank_a, rank_b)
+        for j, b in enumerate(cols):
+            cnt = n[i, j]
+            r = None
+            if cnt >= 2:
+                ma, mb = sa[i, j] / cnt, sa[j, i] / cnt
+                va = saa[i, j] / cnt - ma * ma
+                vb = saa[j, i] / cnt - mb * mb
+                cov = sab[i, j] / cnt - ma * mb
+                tol_a = 1e-12 * max(1.0, (ma + shift[i]) ** 2)
+                tol_b = 1e-12 * max(1.0, (mb + shift[j]) ** 2)
+                if va > tol_a and vb > tol_b:
+                    r = 1.0 if i == j else float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
+            rows.append((a, b, r, int(cnt), i, j))
+    out = features.sparkSession.createDataFrame(
+        rows, "col_a string, col_b string, r double, n_pairs bigint, i int, j int")
+    return out.orderBy("i", "j").drop("i", "j")
 
 
 def group_stats(features: DataFrame, group: str = "YEAR",
