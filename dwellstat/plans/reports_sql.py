@@ -392,3 +392,62 @@ SELECT s.file_name, CAST(COALESCE(n_rows, 0) AS BIGINT) AS n_rows, CAST(COALESCE
        CAST(COALESCE(n_region, 0) AS BIGINT) AS n_region, CAST(COALESCE(n_bad_date, 0) AS BIGINT) AS n_bad_date,
        CAST(COALESCE(n_clean, 0) AS BIGINT) AS n_clean
 FROM selected s LEFT JOIN per USING (file_name) LEFT JOIN cl USING (file_name) ORDER BY 1"""
+
+_NUMERIC = set([c for c, t in preset.CORE_COLUMNS if t == "double"] + [
+    "YEAR", "EFFICIENCY_GAP", "EPC_BAND_SCORE", "LOG_FLOOR_AREA", "NEW_BUILD_SHARE"]
+    + [f"{c}_MISSING" for c in preset.IMPUTE_FLAG_COLUMNS])
+
+
+def _describe_sql() -> str:
+    parts = []
+    for i, c in enumerate(FEATURE_COLUMNS[:30]):
+        if c in _NUMERIC:
+            x = f"CAST({c} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{c}' AS \"column\", CAST(count({c}) AS BIGINT) AS count, avg({x}) AS mean, "
+                f"stddev_samp({x}) AS std, min({x}) AS min, quantile_cont({x}, 0.25) AS q25, "
+                f"quantile_cont({x}, 0.5) AS q50, quantile_cont({x}, 0.75) AS q75, max({x}) AS max, "
+                f"CAST(NULL AS BIGINT) AS n_unique, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq, "
+                f"{i} AS i FROM features")
+        else:
+            freq = (f"(SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM features WHERE {c} IS NOT NULL "
+                    f"GROUP BY 1 ORDER BY n DESC, v LIMIT 1)")
+            parts.append(
+                f"SELECT '{c}' AS \"column\", CAST(count({c}) AS BIGINT) AS count, "
+                f"CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+                f"CAST(NULL AS DOUBLE) AS q25, CAST(NULL AS DOUBLE) AS q50, CAST(NULL AS DOUBLE) AS q75, "
+                f"CAST(NULL AS DOUBLE) AS max, CAST(count(DISTINCT {c}) AS BIGINT) AS n_unique, "
+                f"(SELECT v FROM {freq}) AS top, (SELECT CAST(n AS BIGINT) FROM {freq}) AS freq, "
+                f"{i} AS i FROM features")
+    return (F_ + "\nSELECT \"column\", count, mean, std, min, q25, q50, q75, max, n_unique, top, freq FROM (\n"
+            + "\nUNION ALL\n".join(parts) + "\n) ORDER BY i")
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql()
+
+
+def _mean_drift_sql() -> str:
+    recent = "YEAR IN (SELECT YEAR FROM recent)"
+    parts = [f"SELECT '{c}' AS \"column\", avg(CAST({c} AS DOUBLE)) FILTER (WHERE {recent}) AS recent_mean, "
+             f"avg(CAST({c} AS DOUBLE)) FILTER (WHERE YEAR IS NULL OR NOT ({recent})) AS prev_mean FROM features"
+             for c in FEATURE_COLUMNS if c in _NUMERIC]
+    return (F_ + ",\nrecent AS (SELECT DISTINCT YEAR FROM features WHERE YEAR IS NOT NULL ORDER BY YEAR DESC LIMIT 2),\n"
+            "m AS (" + " UNION ALL ".join(parts) + ")\n"
+            "SELECT \"column\", recent_mean, prev_mean, recent_mean - prev_mean AS mean_diff FROM m "
+            "ORDER BY abs(recent_mean - prev_mean) DESC NULLS LAST, \"column\" LIMIT 25")
+
+
+MEAN_DRIFT_SQL = _mean_drift_sql()
+
+KERNEL_DENSITY_SQL = F_ + """,
+r AS (SELECT POLICY_PERIOD AS g, CAST(CURRENT_ENERGY_EFFICIENCY AS DOUBLE) AS v FROM features
+      WHERE POLICY_PERIOD IS NOT NULL AND CURRENT_ENERGY_EFFICIENCY IS NOT NULL),
+o AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n_all FROM r),
+s AS (SELECT g, count(*) AS n_g, stddev_samp(v) * pow(count(*), -0.2) AS h FROM r GROUP BY g
+      HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+grid AS (SELECT i, lo + i * (hi - lo) / 199 AS xx, CASE WHEN i = 199 THEN hi ELSE lo + i * (hi - lo) / 199 END AS x
+         FROM range(200) t(i), o)
+SELECT r.g AS POLICY_PERIOD, grid.x,
+       sum(exp(-0.5 * ((grid.xx - r.v) / s.h) * ((grid.xx - r.v) / s.h)) / (sqrt(2 * pi()) * s.h))
+         / (SELECT n_all FROM o) AS density
+FROM r JOIN s USING (g) CROSS JOIN grid GROUP BY r.g, grid.i, grid.x"""
