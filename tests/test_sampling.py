@@ -63,3 +63,26 @@ def test_group_split_keeps_keys_together(spark):
 def test_largest_remainder():
     q = sampling.largest_remainder({(False,): 2638, (True,): 10956}, 2719, [(False,), (True,)])
     assert q == {(False,): 528, (True,): 2191}
+
+
+def test_approximate_tables_within_bounds(spark, mid_dir):
+    from dwellstat.plans import reports
+    from dwellstat.plans.stages import feature_rows
+    from dwellstat.sources import tables
+    q = reports.approx_period_quantiles(spark, mid_dir).collect()
+    f = feature_rows(spark, mid_dir).where("POLICY_PERIOD is not null").toPandas()
+    for r in q:
+        vals = f.loc[f.POLICY_PERIOD == r["POLICY_PERIOD"], r["measure"]].dropna().sort_values().to_numpy()
+        n = len(vals)
+        assert r["n"] == n
+        for p, got in [(0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])]:
+            lo_rank = (vals < got).sum() + 1
+            hi_rank = (vals <= got).sum()
+            assert lo_rank <= p * n + 0.01 * n + 1 and hi_rank >= p * n - 0.01 * n - 1
+    approx = {r["LOCAL_AUTHORITY"]: r for r in reports.approx_distinct_dwellings(spark, mid_dir).collect()}
+    exact = (tables.certificates(spark, mid_dir).where("LOCAL_AUTHORITY is not null")
+             .groupBy("LOCAL_AUTHORITY").agg(F.count(F.lit(1)).alias("n"),
+                                             F.count_distinct("BUILDING_REFERENCE_NUMBER").alias("d")).collect())
+    for r in exact:
+        assert approx[r["LOCAL_AUTHORITY"]]["n_rows"] == r["n"]
+        assert abs(approx[r["LOCAL_AUTHORITY"]]["approx_dwellings"] - r["d"]) <= 0.05 * r["d"]
