@@ -48,3 +48,33 @@ def remove_iqr_outliers(df: DataFrame, columns: Sequence[str] = IQR_COLUMNS,
             continue
         out = out.where(R.in_range(c, F.lit(b[0]), F.lit(b[1])))
     return out
+
+
+def select_existing(df: DataFrame, keep: Sequence[str] = (), drop: Sequence[str] = (),
+                    rename: dict | None = None) -> DataFrame:
+    """The listed columns that exist (in list order), minus dropped ones, then renamed."""
+    cols = [c for c in keep if c in df.columns] if keep else list(df.columns)
+    cols = [c for c in cols if c not in set(drop)]
+    out = df.select(*cols)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def select_numeric(df: DataFrame, include_boolean: bool = False) -> DataFrame:
+    """Columns of numeric type (and booleans when asked)."""
+    from pyspark.sql import types as T
+    keep = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.NumericType) or (include_boolean and isinstance(f.dataType, T.BooleanType))]
+    return df.select(*keep)
+
+
+def filter_membership(df: DataFrame, column: str, values: Sequence, exclude: bool = False) -> DataFrame:
+    """Rows whose value is in the list (null fails), or with `exclude` not in it (null passes)."""
+    c = F.col(column)
+    if exclude:
+        return df.where(c.isNull() | ~c.isin(list(values)))
+    return df.where(c.isin(list(values)))
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with no null in any of the columns."""
+    return df.na.drop(subset=list(columns))

@@ -56,3 +56,18 @@ def join_small(fact: DataFrame, side: DataFrame, on: list[str], how: str = "left
     if n <= max_rows:
         side = F.broadcast(side)
     return fact.join(side, on=on, how=how)
+
+
+def lookup_labels(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, label: str,
+                  as_name: str | None = None) -> DataFrame:
+    """Attach a label from a lookup table by key; unmatched keys get null."""
+    side = lookup.select(F.col(lookup_key).alias(key), F.col(label).alias(as_name or label)).dropDuplicates([key])
+    return join_small(df, side, [key], "left")
+
+
+def append_rows(*frames: DataFrame) -> DataFrame:
+    """Stack tables by column name; columns missing from a table are null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -136,3 +136,35 @@ def scan_zip_csv(spark: SparkSession, pattern: str, member: str = "certificates.
     good = raw.where(F.col("__error").isNull()).join(failed, "__archive", "left_anti")
     archive = F.element_at(F.split(F.col("__archive"), "/"), -1).alias("SOURCE_ARCHIVE")
     return _typed(good, columns, [archive]), errors
+
+
+def csv_header(spark: SparkSession, path: str) -> str:
+    """The first line of a CSV file, read from the file system (a few bytes per file)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
+def merge_extracts(spark: SparkSession, paths: Sequence[str],
+                   columns: Sequence[tuple[str, str]] = preset.CORE_COLUMNS) -> DataFrame:
+    """Union of many CSV extracts whose column layouts may differ, cut to the declared columns.
+
+    A multi-file CSV scan takes its column names from one header and binds
+    the other files by position, so files are grouped by header line and
+    each group is one scan; the groups are combined by column name. Rows
+    are kept as they are (no de-duplication).
+    """
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(csv_header(spark, p), []).append(p)
+    parts = [scan_csv_typed(spark, ps, columns) for ps in groups.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -58,3 +58,28 @@ def test_sinks_round_trip(spark, scratch):
     files.write_csv(df, os.path.join(scratch, "c"))
     files.write_csv(df, os.path.join(scratch, "c"), append=True)
     assert files.scan_csv_inferred(spark, os.path.join(scratch, "c")).count() == 4
+
+
+def test_merge_extracts_with_two_layouts(spark, scratch):
+    a, b = os.path.join(scratch, "a.csv"), os.path.join(scratch, "b.csv")
+    write_rows(a, ROWS)
+    write_rows(b, ROWS[:2], header=list(reversed(preset.CORE_COLUMN_NAMES)))
+    df = files.merge_extracts(spark, [a, b])
+    assert df.count() == 5
+    assert sorted(r["CURRENT_ENERGY_EFFICIENCY"] for r in df.collect() if r["LMK_KEY"] == "1") == [61.0, 61.0]
+
+
+def test_filters_and_lookups(spark):
+    from dwellstat.operators import filters, lookups
+    df = spark.createDataFrame([("a", 1.0, True), ("b", None, False), (None, 3.0, None)],
+                               "k string, x double, f boolean")
+    assert filters.filter_membership(df, "k", ["a"]).count() == 1
+    assert filters.filter_membership(df, "k", ["a"], exclude=True).count() == 2
+    assert filters.drop_incomplete(df, ["k", "x"]).count() == 1
+    assert filters.select_numeric(df).columns == ["x"]
+    assert filters.select_numeric(df, include_boolean=True).columns == ["x", "f"]
+    lk = spark.createDataFrame([("a", "Alpha")], "code string, name string")
+    out = {r["k"]: r["name"] for r in lookups.lookup_labels(df, lk, "k", "code", "name").collect()}
+    assert out == {"a": "Alpha", "b": None, None: None}
+    both = lookups.append_rows(df.select("k"), df.select("x"))
+    assert both.count() == 6 and both.columns == ["k", "x"]
