@@ -78,9 +78,14 @@ def prepare(features: DataFrame, seed: int = preset.SEED) -> Prepared:
     return Prepared(train, test, enc, encoder, vec(train), vec(test))
 
 
+# Version of the learner settings and training code; part of every model-store key.
+STORE_VERSION = "1"
+
+
 def store_dir(spark: SparkSession, folder: str) -> str:
-    """Model store of a data folder; the key covers the folder and its files' sizes and times."""
-    return os.path.join(workspace.work_root(spark), "models", workspace.folder_fingerprint(spark, folder))
+    """Model store of a data folder; the key covers the folder's files and the learner version."""
+    key = f"{workspace.folder_fingerprint(spark, folder)}-v{STORE_VERSION}"
+    return os.path.join(workspace.work_root(spark), "models", key)
 
 
 def _parallel(fns):
