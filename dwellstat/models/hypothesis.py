@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellstat import preset
 from dwellstat.functions import distributions as D
 from dwellstat.operators.summaries import top_categories
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat import preset
-from dwellstat.functions import distributions as D
 from dwellstat.models import linear as L
 from dwellstat.models.moments import Design, Term, categorical, moment_table
 

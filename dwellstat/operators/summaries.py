@@ -410,7 +410,7 @@ def kernel_density(features: DataFrame, column: str = "CURRENT_ENERGY_EFFICIENCY
                     F.when(F.col("i") == points - 1, F.lit(hi)).otherwise(
                         F.lit(lo) + F.col("i") * F.lit(step)).alias("x"),
                     (F.col("s") / F.lit(float(total))).alias("density"), "i"))
-    return period_order(dens, group).orderBy(R.level_rank(group, preset.POLICY_ORDER), "i").drop("i")
+    return dens.orderBy(R.level_rank(group, preset.POLICY_ORDER), "i").drop("i")
 
 
 def typical_profile(features: DataFrame) -> DataFrame:

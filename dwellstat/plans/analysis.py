@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellstat import preset
 from dwellstat.models import hypothesis as H
 from dwellstat.models import mixed as M
 from dwellstat.models import panel as P
 from dwellstat.models import segments as S
-from dwellstat.models.moments import Design, Term, moment_table
+from dwellstat.models.moments import moment_table
 from dwellstat.operators import summaries
 from dwellstat.plans.stages import feature_rows
 
