@@ -61,6 +61,10 @@ def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
+    """Parquet, optionally partitioned; partitioned writes are rebalanced on the partition columns."""
+    partition_by = list(partition_by)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
