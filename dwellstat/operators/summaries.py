@@ -87,7 +87,7 @@ def rating_distribution(features: DataFrame, levels: Sequence[str] = preset.RATI
     """Certificates per rating letter, every letter listed, with its share of the listed letters."""
     counts = (features.where(F.col("CURRENT_ENERGY_RATING").isin(list(levels)))
               .groupBy(F.col("CURRENT_ENERGY_RATING").alias("rating"))
-              .agg(F.count(F.lit(1)).alias("n_cert")))
+              .agg(F.count(F.lit(1)).alias("n_cert"))).cache()
     total = scalar(counts, F.sum("n_cert")) or 0
     out = (level_table(_spark(features), "rating", levels)
            .join(counts, "rating", "left")
