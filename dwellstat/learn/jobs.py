@@ -79,7 +79,7 @@ def prepare(features: DataFrame, seed: int = preset.SEED) -> Prepared:
 
 
 # Version of the learner settings and training code; part of every model-store key.
-STORE_VERSION = "1"
+STORE_VERSION = "2"
 
 
 def store_dir(spark: SparkSession, folder: str) -> str:
@@ -170,15 +170,20 @@ def _label_sd(df: DataFrame) -> tuple[int, float]:
 
 
 def regressor_specs(p: Prepared, seed: int = preset.SEED) -> dict:
-    """Spark ML estimators with the default learner settings (penalties mapped to Spark's scaling)."""
+    """Spark ML estimators with the default learner settings.
+
+    Spark fits linear models on the label divided by its standard deviation s,
+    which rescales the penalties: SSE + 1.0 |b|^2 is regParam = s/n with the
+    L2 penalty, and SSE/(2n) + 0.01 |b|_1 is regParam = 0.01 with the L1 one.
+    """
     n, sd = _label_sd(p.train_v)
     base = {"featuresCol": FEATURES, "labelCol": LABEL}
     return {
         "LinearRegression": LinearRegression(**base, regParam=0.0, solver="normal"),
-        "Ridge": LinearRegression(**base, regParam=1.0 / (n * sd), elasticNetParam=0.0,
-                                  standardization=False, solver="normal"),
-        "Lasso": LinearRegression(**base, regParam=0.01 / sd, elasticNetParam=1.0,
-                                  standardization=False, maxIter=5000, tol=1e-10),
+        "Ridge": LinearRegression(**base, regParam=sd / n, elasticNetParam=0.0,
+                                  standardization=False, solver="l-bfgs", maxIter=5000, tol=1e-12),
+        "Lasso": LinearRegression(**base, regParam=0.01, elasticNetParam=1.0,
+                                  standardization=False, maxIter=5000, tol=1e-12),
         "RandomForest": RandomForestRegressor(**base, numTrees=200, maxDepth=RF_MAX_DEPTH,
                                               featureSubsetStrategy="all", seed=seed,
                                               maxMemoryInMB=4096),

@@ -129,3 +129,44 @@ def test_mlp_beats_constant(spark):
     scored = data.select("CURRENT_ENERGY_EFFICIENCY", model.predict_column("features").alias("p"))
     m = MX.regression_metrics(scored, "CURRENT_ENERGY_EFFICIENCY", "p")
     assert m["r2"] > 0.2
+
+
+def test_spark_penalty_mappings_match_exact_fits(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.regression import LinearRegression
+    df, pdf = rows(spark, n=900, seed=9)
+    enc = fit_encoding(df)
+    data = fit_encoder(enc, df).transform(df.withColumn("y", F.col("CURRENT_ENERGY_EFFICIENCY"))
+                                          .withColumn("c", F.col("BELOW_C").cast("double"))).cache()
+    x = encoded(pdf, enc)
+    n = len(pdf)
+    y = pdf.BELOW_C.astype(float).values
+    xa = np.column_stack([np.ones(n), x])
+    w = np.zeros(xa.shape[1])
+    pen = np.eye(xa.shape[1])
+    pen[0, 0] = 0.0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-xa @ w))
+        g = xa.T @ (p - y) + pen @ w
+        h = (xa * (p * (1 - p))[:, None]).T @ xa + pen
+        w -= np.linalg.solve(h, g)
+    lr = LogisticRegression(featuresCol="features", labelCol="c", regParam=1.0 / n, elasticNetParam=0.0,
+                            standardization=False, maxIter=2000, tol=1e-12).fit(data)
+    assert lr.intercept == pytest.approx(w[0], abs=1e-4)
+    assert np.allclose(lr.coefficients.toArray(), w[1:], atol=1e-4)
+    sd = pdf.CURRENT_ENERGY_EFFICIENCY.std(ddof=1)
+    from dwellstat.learn.jobs import regressor_specs
+    assert sd > 0
+    ridge = LinearRegression(featuresCol="features", labelCol="y", regParam=sd / n, elasticNetParam=0.0,
+                             standardization=False, solver="l-bfgs", maxIter=5000, tol=1e-12).fit(data)
+    b0, b = penalised.ridge(df, enc, "CURRENT_ENERGY_EFFICIENCY", 1.0)
+    assert np.allclose(ridge.coefficients.toArray(), b, atol=1e-5)
+    assert ridge.intercept == pytest.approx(b0, abs=1e-5)
+    lasso = LinearRegression(featuresCol="features", labelCol="y", regParam=0.01, elasticNetParam=1.0,
+                             standardization=False, maxIter=5000, tol=1e-12).fit(data)
+    _, _, best = penalised.lasso(df, enc, "CURRENT_ENERGY_EFFICIENCY", 0.01)
+    yy = pdf.CURRENT_ENERGY_EFFICIENCY.values
+    c = lasso.coefficients.toArray()
+    obj = ((yy - lasso.intercept - x @ c) ** 2).sum() / (2 * n) + 0.01 * np.abs(c).sum()
+    assert obj == pytest.approx(best, rel=1e-6)
+    assert regressor_specs.__doc__ and "s/n" in regressor_specs.__doc__
