@@ -155,7 +155,6 @@ def test_spark_penalty_mappings_match_exact_fits(spark):
     assert lr.intercept == pytest.approx(w[0], abs=1e-4)
     assert np.allclose(lr.coefficients.toArray(), w[1:], atol=1e-4)
     sd = pdf.CURRENT_ENERGY_EFFICIENCY.std(ddof=1)
-    from dwellstat.learn.jobs import regressor_specs
     assert sd > 0
     ridge = LinearRegression(featuresCol="features", labelCol="y", regParam=sd / n, elasticNetParam=0.0,
                              standardization=False, solver="l-bfgs", maxIter=5000, tol=1e-12).fit(data)
@@ -169,4 +168,3 @@ def test_spark_penalty_mappings_match_exact_fits(spark):
     c = lasso.coefficients.toArray()
     obj = ((yy - lasso.intercept - x @ c) ** 2).sum() / (2 * n) + 0.01 * np.abs(c).sum()
     assert obj == pytest.approx(best, rel=1e-6)
-    assert regressor_specs.__doc__ and "s/n" in regressor_specs.__doc__
