@@ -2,7 +2,8 @@
 
 Each job takes a Spark session and the folder holding the landed tables and
 returns the result as a lazy DataFrame (small lookups and scalars used to
-shape the plan are computed on the way). Writing the result is left to the
+shape the plan are computed on the way). Every report reads the feature table,
+which is written once per data folder; writing report outputs is left to the
 stage runner, so the same job serves an interactive call and a batch run.
 """
 
@@ -39,8 +40,20 @@ def clean_certificates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table: imputed, flagged and enriched clean rows."""
-    return feature_rows(spark, folder)
+    """Feature table: imputed, flagged and enriched clean rows, written as Parquet partitioned by YEAR.
+
+    Each call appends one registry record (kind dataset, stage imputed) per
+    written data file, with its SHA-256, to the registry log under the work root.
+    """
+    import os
+    from dwellstat.plans import workspace
+    from dwellstat.plans.stages import feature_table_path
+    from dwellstat.sources import registry
+    rows = feature_rows(spark, folder)
+    records = registry.checksum_records(spark, feature_table_path(spark, folder), "dataset",
+                                        {"stage": "imputed"})
+    registry.append_records(records, os.path.join(workspace.work_root(spark), "registry"))
+    return rows
 
 
 def api_yearly_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,17 @@ def build_feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = (
     return pipeline.build_features(clean_rows(spark, folder, keep))
 
 
+def feature_key(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> str:
+    keep = list(keep)
+    return (f"v{pipeline.RULES_VERSION}-" + workspace.folder_fingerprint(spark, folder)
+            + ("-" + "-".join(keep) if keep else ""))
+
+
+def feature_table_path(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> str:
+    """Where the written feature table of a data folder lives under the work root."""
+    return workspace.table_path(spark, "features", feature_key(spark, folder, keep))
+
+
 def feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) -> DataFrame:
     """The feature table of a data folder, built once and then read back as Parquet.
 
@@ -46,8 +57,7 @@ def feature_rows(spark: SparkSession, folder: str, keep: Iterable[str] = ()) ->
     Parquet scan instead of a re-run of the clean and feature stages.
     """
     keep = list(keep)
-    key = (f"v{pipeline.RULES_VERSION}-" + workspace.folder_fingerprint(spark, folder)
-           + ("-" + "-".join(keep) if keep else ""))
+    key = feature_key(spark, folder, keep)
     table = workspace.materialized(spark, "features", key,
                                    lambda: build_feature_rows(spark, folder, keep), ["YEAR"])
     cols = pipeline.FEATURE_COLUMNS + [c for c in keep if c not in pipeline.FEATURE_COLUMNS]

@@ -67,6 +67,10 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
+def table_path(spark: SparkSession, name: str, key: str) -> str:
+    return os.path.join(work_root(spark), "tables", f"{name}-{key}")
+
+
 def materialized(spark: SparkSession, name: str, key: str, build, partition_by: list[str] | None = None):
     """Read a table written once per key under the work root, writing it first if absent.
 
@@ -76,7 +80,7 @@ def materialized(spark: SparkSession, name: str, key: str, build, partition_by:
     adaptive execution sizes the files per partition value (a hot value is
     split, small ones are merged) instead of every task writing every value.
     """
-    target = os.path.join(work_root(spark), "tables", f"{name}-{key}")
+    target = table_path(spark, name, key)
     if not exists(spark, os.path.join(target, "_SUCCESS")):
         staging = os.path.join(work_root(spark), "tables", f"_staging-{name}-{uuid.uuid4().hex}")
         df = build()
