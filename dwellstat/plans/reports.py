@@ -34,6 +34,12 @@ def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     return core_rows(spark, folder)
 
 
+def ingest_unread_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected area archives that contributed no certificate rows, for the ingest report."""
+    return archives.unread_archives(tables.certificates(spark, folder),
+                                    selected_archives(spark, folder)).orderBy("file_name")
+
+
 def clean_certificates(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table: study-region rows with standard categories and plausible values."""
     return clean_rows(spark, folder)

@@ -451,3 +451,11 @@ SELECT r.g AS POLICY_PERIOD, grid.x,
        sum(exp(-0.5 * ((grid.xx - r.v) / s.h) * ((grid.xx - r.v) / s.h)) / (sqrt(2 * pi()) * s.h))
          / (SELECT n_all FROM o) AS density
 FROM r JOIN s USING (g) CROSS JOIN grid GROUP BY r.g, grid.i, grid.x"""
+
+INGEST_UNREAD_ARCHIVES_SQL = """
+SELECT a.file_name FROM archive_files a
+WHERE starts_with(a.file_name, 'domestic-') AND ends_with(a.file_name, '.zip')
+  AND split_part(a.file_name, '-', 2) IN
+      (SELECT la_code FROM authorities WHERE region = '""" + preset.STUDY_REGION + """')
+  AND a.file_name NOT IN (SELECT DISTINCT SOURCE_ARCHIVE FROM certificates WHERE SOURCE_ARCHIVE IS NOT NULL)
+ORDER BY file_name"""
