@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -174,7 +175,7 @@ def codec_of(spark: SparkSession, folder: str | None = None):
 def encoder(spark: SparkSession, folder: str | None = None):
     """A column function from texts to arrays of token ids; missing and empty texts have none."""
     codec = codec_of(spark, folder)
-    return F.pandas_udf(lambda text: pd.Series([[int(i) for i in ids.split()] for ids, _ in codec().round_trip(text)]), "array<int>")
+    return F.pandas_udf(lambda text: pd.Series([np.array(ids.split(), np.int32) for ids, _ in codec().round_trip(text)]), "array<int>")
 
 
 def decoder(spark: SparkSession, folder: str | None = None):

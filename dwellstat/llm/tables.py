@@ -34,3 +34,12 @@ def labelled_sample(labels: DataFrame, label: str, rows: int, key: str = "doc_id
            .groupBy("key").agg(F.max("label").alias("label"))
            .withColumn("fold", fold("key")).where("fold != 0"))
     return one.orderBy(F.xxhash64("key"), "key").limit(rows)
+
+
+def sent_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """The saved rows of a narrow table, marked to be sent to every task if they are at most `rows`.
+
+    Beyond that the hint is left off, and a join shuffles both sides.
+    """
+    kept = saved(df)
+    return F.broadcast(kept) if kept.count() <= rows else kept

@@ -72,6 +72,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, key: st
     slope, intercept = fit_logistic(held["x"].to_numpy(), held["label"].to_numpy(float)) if held["label"].nunique() > 1 else (50.0, 0.0)
 
     def score(column: Column | str) -> Column:
+        """1 for texts like the toxic ones, 0 for texts like the ordinary ones."""
         return 1 / (1 + F.exp(-(F.lit(slope) * ratio(column) + F.lit(intercept))))
 
     return score
