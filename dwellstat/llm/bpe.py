@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellstat.llm.tables import read
+from dwellstat.llm.tables import once_per_worker, read
 
 VOCABULARY = "word_bpe_49k.json"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -31,7 +31,6 @@ LATIN_WORD = re.compile("[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹
 END = "</w>"
 CHUNK_CHARS = 2_000_000
 KEPT_WORDS = 400_000
-_loaded: dict[str, Codec] = {}
 
 
 def _byte_letters() -> dict[int, str]:
@@ -164,12 +163,7 @@ def codec_of(spark: SparkSession, folder: str | None = None):
     with open(path, encoding="utf-8") as file:
         sent = spark.sparkContext.broadcast(file.read())
 
-    def get() -> Codec:
-        if path not in _loaded:  # kept between the tasks of a Python worker
-            _loaded[path] = Codec(sent.value)
-        return _loaded[path]
-
-    return get
+    return lambda: once_per_worker(path, lambda: Codec(sent.value))
 
 
 def encoder(spark: SparkSession, folder: str | None = None):

@@ -145,11 +145,12 @@ def passages_in(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     for block in range(blocks):
         part = [(r["id"], normal(r["text"])) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toLocalIterator()]
         part = [(i, t) for i, t in part if len(t) >= Q]
-        sent = spark.sparkContext.broadcast(PassageIndex([i for i, _ in part], [t for _, t in part]))
+        sent = spark.sparkContext.broadcast(([i for i, _ in part], [t for _, t in part]))
 
         def search(batches, sent=sent):
+            index = PassageIndex(*sent.value)
             for pdf in batches:
-                hits = [(k, *hit) for k, t in zip(pdf["key"], pdf["text"]) for hit in sent.value.find(normal(t))]
+                hits = [(k, *hit) for k, t in zip(pdf["key"], pdf["text"]) for hit in index.find(normal(t))]
                 yield pd.DataFrame(hits, columns=[key, item, "start_char", "end_char", "edits"])
 
         more = rows.mapInPandas(search, schema)

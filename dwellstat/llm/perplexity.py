@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.llm import ngrams, word_stats
-from dwellstat.llm.tables import read, saved
+from dwellstat.llm.tables import once_per_worker, read, saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 4.0
-_loaded: dict[str, np.ndarray] = {}
 
 
 def log_perplexity_of(spark: SparkSession, runs: np.ndarray, counts: np.ndarray):
@@ -28,12 +27,10 @@ def log_perplexity_of(spark: SparkSession, runs: np.ndarray, counts: np.ndarray)
 
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
     def measure(text: pd.Series) -> pd.DataFrame:
-        if key not in _loaded:  # one table for each Python worker, kept between its tasks
-            _loaded.clear()
-            _loaded[key] = np.log(ngrams.probabilities(*model.value))
+        table = once_per_worker(key, lambda: np.log(ngrams.probabilities(*model.value)))
         out = pd.DataFrame([word_stats.base_counts(t) for t in text],
                            columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
-        return out.assign(log_perplexity=-ngrams.mean_over_text(_loaded[key], list(text)))
+        return out.assign(log_perplexity=-ngrams.mean_over_text(table, list(text)))
 
     return measure
 

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from dwellstat.plans.workspace import work_root
 
 FOLDS = 5
+_held: dict[str, object] = {}
+
+
+def once_per_worker(key: str, build):
+    """The value of `build()`, kept by a Python worker between its tasks until another key is asked for."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,25 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.llm import ngrams
-from dwellstat.llm.tables import fold, labelled_sample, read
+from dwellstat.llm.tables import fold, labelled_sample, once_per_worker, read
 
 TRAINING_ROWS = 50_000
 CALIBRATION_FOLD = 1
-_loaded: dict[str, np.ndarray] = {}
 
 
 def _ratio_of(spark: SparkSession, parts: dict):
     """A column function giving toxic minus ordinary mean log-likelihood."""
     model, key = spark.sparkContext.broadcast(parts), uuid.uuid4().hex
 
+    def difference() -> np.ndarray:
+        shared = ngrams.probabilities(*model.value["shared"], ngrams.ORDER - 1)
+        toxic, ordinary = (np.log(ngrams.probabilities(*model.value[c], shared=shared)) for c in (1, 0))
+        return toxic - ordinary
+
     @F.pandas_udf("double")
     def ratio(text: pd.Series) -> pd.Series:
-        if key not in _loaded:  # one table for each Python worker, kept between its tasks
-            _loaded.clear()
-            shared = ngrams.probabilities(*model.value["shared"], ngrams.ORDER - 1)
-            toxic, ordinary = (np.log(ngrams.probabilities(*model.value[c], shared=shared)) for c in (1, 0))
-            _loaded[key] = toxic - ordinary
-        return pd.Series(ngrams.mean_over_text(_loaded[key], list(text)))
+        return pd.Series(ngrams.mean_over_text(once_per_worker(key, difference), list(text)))
 
     return ratio
 
