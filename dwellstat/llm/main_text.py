@@ -159,24 +159,28 @@ def decode(rows: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> list[int
     (a, b), (c, d) = moves.tolist()
     zero = one = 0.0
     came: list[tuple[int, int]] = []
-    for s0, s1 in (rows @ weights).tolist():
+    for i, (s0, s1) in enumerate((rows @ weights).tolist()):
+        if not i:
+            zero, one = s0, s1
+            continue
         came.append((int(one + c > zero + a), int(one + d > zero + b)))
         zero, one = s0 + max(zero + a, one + c), s1 + max(zero + b, one + d)
-    label, out = int(one > zero), []
+    if not len(rows):
+        return []
+    out = [int(one > zero)]
     for back in reversed(came):
-        out.append(label)
-        label = back[label]
+        out.append(back[out[-1]])
     return out[::-1]
 
 
 def labelled_views(html: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training pages from one whose markup names its article: as it is, and with either purpose hidden.
+    """Training pages from one whose markup names its article: as it is, with its article unnamed, and without any purposes.
 
     The hidden views teach the model to judge pages without such markup by their text and links.
     """
     blocks = blocks_of(html)
     labels = np.array([role == "article" for _, _, role, _ in blocks], int)
-    return [(features(blocks, seen), labels) for seen in ("article around", "around", "article")] if labels.any() else []
+    return [(features(blocks, seen), labels) for seen in ("article around", "around", "")] if labels.any() else []
 
 
 def main_texts(pages: DataFrame, labelled: DataFrame | None = None, key: str = "page_id", url: str = "url",

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from dwellstat.llm import word_stats
 from dwellstat.llm.tables import fold, labelled_sample, read, saved
@@ -44,7 +45,7 @@ def statistics(text: str | None) -> list[float]:
             len(set(data.split())) / n_words, np.log1p(n_words / lines)]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def text_statistics(text: pd.Series) -> pd.Series:
     return text.map(statistics)
 

@@ -16,6 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from dwellstat.llm.tables import read, saved
 from dwellstat.operators.components import connected_components
@@ -54,7 +55,7 @@ def fingerprint(text: str | None) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprints(text: pd.Series) -> pd.Series:
     """The fingerprint of each text as a signed 64-bit number."""
     return pd.Series(np.array([fingerprint(t) for t in text], np.uint64).view(np.int64))
@@ -133,7 +134,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (index.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .select("fp", "key", "blocks", own.alias("own"), other.alias("other"))
-             .select("fp", (F.col("key") + F.lit(1 << 30) * (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))).alias("key")))
+             .select("fp", (F.col("key") + F.lit(1 << 30).cast("long") * (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))).alias("key")))
     return (dealt.repartition("key").sortWithinPartitions("key")
             .mapInPandas(_links_of_lists(max_bits), "a long, b long").distinct())
 
