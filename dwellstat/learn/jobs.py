@@ -17,20 +17,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
-                                   LinearRegressionModel, RandomForestRegressionModel,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat import preset
 from dwellstat.learn import metrics as MX
 from dwellstat.learn.encoding import FEATURES, Encoding, fit_encoder, fit_encoding
-from dwellstat.learn.mlp import MLPModel, fit_mlp
+from dwellstat.learn.cells import Cells, TreeEnsemble, boost, boost_classes, cells_of, forest_part, in_tasks
+from dwellstat.learn.mlp import MLPModel, fit_network, forward
 from dwellstat.operators.sampling import stratified_split, uniform_key
 from dwellstat.plans import workspace
 from dwellstat.plans.samples import model_rows
@@ -50,7 +47,7 @@ MLP_ALPHA = [1e-4, 1e-3]
 MLP_EPOCHS = [300, 400]
 MLP_TRIES = 6
 FOLDS = 3
-RF_MAX_DEPTH = 30
+FOREST_TREES = 200
 
 
 @dataclass
@@ -79,7 +76,7 @@ def prepare(features: DataFrame, seed: int = preset.SEED) -> Prepared:
 
 
 # Version of the learner settings and training code; part of every model-store key.
-STORE_VERSION = "2"
+STORE_VERSION = "4"
 
 
 def store_dir(spark: SparkSession, folder: str) -> str:
@@ -94,45 +91,32 @@ def _parallel(fns):
         return [f.result() for f in futures]
 
 
-def _fold_col(df: DataFrame, seed: int) -> DataFrame:
-    return df.withColumn("__fold", F.floor(uniform_key(seed, ["LMK_KEY", LABEL, "__fv"]) * FOLDS).cast("int"))
+def training_cells(p: Prepared, seed: int = preset.SEED, label: str = LABEL) -> Cells:
+    """The cells of the training rows, with each row dealt to one of three folds."""
+    text = vector_to_array(FEATURES).cast("string")
+    keyed = p.train_v.withColumn("__fv", text)
+    fold = F.floor(uniform_key(seed, ["LMK_KEY", LABEL, "__fv"]) * FOLDS).cast("int")
+    return cells_of(keyed, FEATURES, label, fold)
 
 
-def _with_folds(df: DataFrame, seed: int) -> DataFrame:
-    return _fold_col(df.withColumn("__fv", vector_to_array(FEATURES).cast("string")), seed).drop("__fv").cache()
+def boosted_grid(spark: SparkSession, cells: Cells) -> tuple[list[tuple], TreeEnsemble]:
+    """3-fold CV RMSE of every (trees, depth, rate) point, and the best one fitted on all training rows.
 
-
-def boosted_grid(p: Prepared, seed: int = preset.SEED):
-    """3-fold CV RMSE of every (trees, depth, rate) point; one 350-tree fit per (depth, rate, fold).
-
-    Boosting is sequential, so the first 150 and 250 trees of a 350-tree fit
-    are exactly the smaller fits; per-iteration validation errors give all
-    three tree counts from one fit.
+    Boosting is sequential: the first 150 and 250 trees of a 350-tree fit are the smaller fits, so each
+    depth, rate and fold needs one fit.
     """
-    data = _with_folds(p.train_v, seed)
-    top = max(GRID_TREES)
-
-    def cv(depth, rate, fold):
-        def run():
-            fit_rows = data.where(F.col("__fold") != fold)
-            val = data.where(F.col("__fold") == fold)
-            m = GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=top, maxDepth=depth,
-                             stepSize=rate, seed=seed).fit(fit_rows)
-            errs = m.evaluateEachIteration(val, "squared")
-            return depth, rate, fold, [float(np.sqrt(errs[t - 1])) for t in GRID_TREES]
-        return run
-    res = _parallel([cv(d, r, f) for d in GRID_DEPTH for r in GRID_RATE for f in range(FOLDS)])
-    rows = []
-    for d in GRID_DEPTH:
-        for r in GRID_RATE:
-            per = [x[3] for x in res if x[0] == d and x[1] == r]
-            for i, t in enumerate(GRID_TREES):
-                rows.append((t, d, r, float(np.mean([pp[i] for pp in per]))))
+    def errors(cells, setting):
+        depth, rate, fold = setting
+        model, held = boost(cells.where(cells.fold != fold), max(GRID_TREES), depth, rate), cells.where(cells.fold == fold)
+        return [held.rmse(model.predict(held.x, 1 + t)) for t in GRID_TREES]
+
+    points = [(d, r) for d in GRID_DEPTH for r in GRID_RATE]
+    found = in_tasks(spark, cells, [(d, r, f) for d, r in points for f in range(FOLDS)], errors)
+    rows = [(t, d, r, float(np.mean([e[i] for e in found[k * FOLDS:(k + 1) * FOLDS]])))
+            for k, (d, r) in enumerate(points) for i, t in enumerate(GRID_TREES)]
     best = min(rows, key=lambda x: (x[3], x[0], x[1], x[2]))
-    table = [(t, d, r, s, (t, d, r) == best[:3]) for t, d, r, s in rows]
-    model = GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=best[0], maxDepth=best[1],
-                         stepSize=best[2], seed=seed).fit(p.train_v)
-    return table, model
+    model = in_tasks(spark, cells, [best[:3]], lambda cells, s: boost(cells, *s), TreeEnsemble)[0]
+    return [(*row, row == best) for row in rows], model
 
 
 def mlp_settings(seed: int = preset.SEED) -> list[tuple]:
@@ -141,29 +125,30 @@ def mlp_settings(seed: int = preset.SEED) -> list[tuple]:
     return [grid[i] for i in rng.choice(len(grid), MLP_TRIES, replace=False)]
 
 
-def mlp_search(p: Prepared, seed: int = preset.SEED):
-    data = _with_folds(p.train_v, seed)
+def mlp_search(spark: SparkSession, cells: Cells, seed: int = preset.SEED) -> tuple[list[tuple], MLPModel]:
+    """3-fold CV RMSE of the drawn settings, and the best one fitted on all training rows."""
+    def error(cells, setting):
+        (hidden, alpha, epochs), fold = setting
+        held = cells.where(cells.fold == fold)
+        return held.rmse(forward(fit_network(cells.where(cells.fold != fold), hidden, alpha, epochs, seed=seed).params, held.x))
 
-    def cv(setting, fold):
-        def run():
-            h, a, e = setting
-            m = fit_mlp(data.where(F.col("__fold") != fold), FEATURES, LABEL, h, a, e, seed=seed)
-            val = data.where(F.col("__fold") == fold)
-            scored = val.select(LABEL, m.predict_column(FEATURES).alias("p"))
-            return setting, fold, MX.regression_metrics(scored, LABEL, "p")["rmse"]
-        return run
     settings = mlp_settings(seed)
-    res = _parallel([cv(s, f) for s in settings for f in range(FOLDS)])
-    table = []
-    for s in settings:
-        table.append((",".join(str(x) for x in s[0]), float(s[1]), int(s[2]),
-                      float(np.mean([r for st, _, r in res if st == s]))))
+    found = in_tasks(spark, cells, [(s, f) for s in settings for f in range(FOLDS)], error)
+    table = [(",".join(map(str, h)), float(a), int(e), float(np.mean(found[i * FOLDS:(i + 1) * FOLDS])))
+             for i, (h, a, e) in enumerate(settings)]
     best = min(range(len(table)), key=lambda i: (table[i][3], i))
-    chosen = settings[best]
-    model = fit_mlp(p.train_v, FEATURES, LABEL, chosen[0], chosen[1], chosen[2], seed=seed)
+    model = in_tasks(spark, cells, [settings[best]], lambda cells, s: fit_network(cells, *s, seed=seed), MLPModel)[0]
     return [(*row, i == best) for i, row in enumerate(table)], model
 
 
+def forest(spark: SparkSession, cells: Cells, seed: int = preset.SEED, share: float = 1.0) -> TreeEnsemble:
+    """200 unpruned trees, grown in independent parts of ten."""
+    grow = lambda cells, s: forest_part(cells, s, 10, share)
+    parts = in_tasks(spark, cells, [seed * 1000 + i for i in range(FOREST_TREES // 10)], grow)
+    trees = [t for part in parts for t in part]
+    return TreeEnsemble(trees, [1 / len(trees)] * len(trees))
+
+
 def _label_sd(df: DataFrame) -> tuple[int, float]:
     r = df.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(LABEL).alias("s")).first()
     return int(r["n"]), float(r["s"] or 1.0)
@@ -184,10 +169,6 @@ def regressor_specs(p: Prepared, seed: int = preset.SEED) -> dict:
                                   standardization=False, solver="l-bfgs", maxIter=5000, tol=1e-12),
         "Lasso": LinearRegression(**base, regParam=0.01, elasticNetParam=1.0,
                                   standardization=False, maxIter=5000, tol=1e-12),
-        "RandomForest": RandomForestRegressor(**base, numTrees=200, maxDepth=RF_MAX_DEPTH,
-                                              featureSubsetStrategy="all", seed=seed,
-                                              maxMemoryInMB=4096),
-        "GradientBoosting": GBTRegressor(**base, maxIter=200, maxDepth=3, stepSize=0.05, seed=seed),
     }
 
 
@@ -201,47 +182,58 @@ def spark_scorer(model):
     return lambda df: model.transform(df).select(LABEL, F.col("prediction").alias("p"))
 
 
-def mlp_scorer(model: MLPModel):
+def own_scorer(model: MLPModel | TreeEnsemble):
     return lambda df: df.select(LABEL, model.predict_column(FEATURES).alias("p"))
 
 
-def train_regressors(spark: SparkSession, features: DataFrame, store: str, root: str | None = None,
-                     seed: int = preset.SEED) -> DataFrame:
-    """Fit, tune and compare the efficiency regressors; save the tuned models and the best one."""
+def _write(spark: SparkSession, store: str, name: str, rows: list[tuple], schema: str) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(store, name))
+
+
+def tune_boosted(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
+    """Tune the boosted regressor; save it with its grid, importances and the encoder."""
     p = prepare(features, seed)
+    grid, model = boosted_grid(spark, training_cells(p, seed))
+    p.encoder.write().overwrite().save(os.path.join(store, "encoder"))
+    model.save(spark, os.path.join(store, "gbr_tuned"))
+    table = importance_table(spark, model.importances(len(p.enc.slots())), p.enc)
+    table.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "importance"))
+    _write(spark, store, "gbr_grid", grid, "n_trees int, max_depth int, learning_rate double, mean_cv_rmse double, chosen boolean")
+
+
+def tune_network(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
+    """Search the neural regressor's settings; save the best network and the table of tries."""
+    search, model = mlp_search(spark, training_cells(prepare(features, seed), seed), seed)
+    model.save(spark, os.path.join(store, "mlp_tuned"))
+    _write(spark, store, "mlp_search", search, "hidden_layers string, alpha double, max_iter int, mean_cv_rmse double, chosen boolean")
+
+
+def compare_regressors(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
+    """Fit the other regressors, compare all eight on both sides of the split and save the best.
+
+    The tuned boosted and neural models are read from the store.
+    """
+    p = prepare(features, seed)
+    cells = training_cells(p, seed)
     specs = regressor_specs(p, seed)
-    fitted = dict(zip(specs, _parallel([(lambda e=e: e.fit(p.train_v)) for e in specs.values()])))
-    mlp = fit_mlp(p.train_v, FEATURES, LABEL, (128, 64), 1e-4, 300, seed=seed)
-    grid, gbr_tuned = boosted_grid(p, seed)
-    search, mlp_tuned = mlp_search(p, seed)
-    rows = []
-    for name, m in fitted.items():
-        rows.append(_reg_row(name, p, spark_scorer(m)))
-    rows.append(_reg_row("MLP", p, mlp_scorer(mlp)))
-    rows.append(_reg_row("GBR (tuned)", p, spark_scorer(gbr_tuned)))
-    rows.append(_reg_row("MLP (tuned)", p, mlp_scorer(mlp_tuned)))
+    linear = dict(zip(specs, _parallel([(lambda e=e: e.fit(p.train_v)) for e in specs.values()])))
+    own = {"RandomForest": forest(spark, cells, seed),
+           "GradientBoosting": in_tasks(spark, cells, [(200, 3, 0.05)], lambda cells, s: boost(cells, *s), TreeEnsemble)[0],
+           "MLP": in_tasks(spark, cells, [seed], lambda cells, s: fit_network(cells, seed=s), MLPModel)[0],
+           "GBR (tuned)": TreeEnsemble.load(spark, os.path.join(store, "gbr_tuned")),
+           "MLP (tuned)": MLPModel.load(spark, os.path.join(store, "mlp_tuned"))}
+    rows = ([_reg_row(name, p, spark_scorer(m)) for name, m in linear.items()]
+            + [_reg_row(name, p, own_scorer(m)) for name, m in own.items()])
     rows.sort(key=lambda r: (r[2], r[0]))
-    p.encoder.write().overwrite().save(os.path.join(store, "encoder"))
-    gbr_tuned.write().overwrite().save(os.path.join(store, "gbr_tuned"))
-    mlp_tuned.save(spark, os.path.join(store, "mlp_tuned"))
     best = rows[0][0]
-    models = {**fitted, "GBR (tuned)": gbr_tuned}
-    if best in models:
-        models[best].write().overwrite().save(os.path.join(store, "best_regressor"))
-        kind = type(models[best]).__name__
+    path = os.path.join(store, "best_regressor")
+    if best in linear:
+        linear[best].write().overwrite().save(path)
     else:
-        (mlp if best == "MLP" else mlp_tuned).save(spark, os.path.join(store, "best_regressor"))
-        kind = "MLPModel"
-    _write_json(spark, os.path.join(store, "best_regressor.json"), {"name": best, "kind": kind})
-    metrics = spark.createDataFrame(rows, "model string, rmse_train double, rmse_test double, "
-                                          "mae_test double, r2_train double, r2_test double")
-    metrics.write.mode("overwrite").parquet(os.path.join(store, "regression_metrics"))
-    spark.createDataFrame(grid, "n_trees int, max_depth int, learning_rate double, mean_cv_rmse double, "
-                                "chosen boolean").write.mode("overwrite").parquet(os.path.join(store, "gbr_grid"))
-    spark.createDataFrame(search, "hidden_layers string, alpha double, max_iter int, mean_cv_rmse double, "
-                                  "chosen boolean").write.mode("overwrite").parquet(os.path.join(store, "mlp_search"))
-    importance_table(spark, gbr_tuned, p.enc).write.mode("overwrite").parquet(os.path.join(store, "importance"))
-    return spark.read.parquet(os.path.join(store, "regression_metrics")).orderBy("rmse_test", "model")
+        own[best].save(spark, path)
+    _write_json(spark, path + ".json", {"name": best, "kind": type({**linear, **own}[best]).__name__})
+    _write(spark, store, "regression_metrics", rows, "model string, rmse_train double, rmse_test double, "
+           "mae_test double, r2_train double, r2_test double")
 
 
 def _write_json(spark: SparkSession, path: str, obj: dict) -> None:
@@ -252,76 +244,61 @@ def _read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()["value"])
 
 
-def importance_table(spark: SparkSession, model, enc: Encoding) -> DataFrame:
-    imp = model.featureImportances.toArray()
+def importance_table(spark: SparkSession, imp: np.ndarray, enc: Encoding) -> DataFrame:
     rows = [(slot, src, lv, float(imp[slot]) if slot < len(imp) else 0.0)
             for slot, src, lv, _, _ in enc.slots()]
     return spark.createDataFrame(rows, "slot int, source string, level string, importance double")
 
 
-def classifier_specs(p: Prepared, seed: int = preset.SEED) -> dict:
-    n = p.train_v.count()
-    base = {"featuresCol": FEATURES, "labelCol": CLASS}
-    return {
-        "LogisticRegression": LogisticRegression(**base, regParam=1.0 / n, elasticNetParam=0.0,
-                                                 standardization=False, maxIter=500, tol=1e-10),
-        "RandomForest": RandomForestClassifier(**base, numTrees=200, maxDepth=RF_MAX_DEPTH,
-                                               featureSubsetStrategy="sqrt", seed=seed,
-                                               maxMemoryInMB=4096),
-        "GradientBoosting": GBTClassifier(**base, maxIter=100, maxDepth=3, stepSize=0.1, seed=seed),
-        "StochasticBoosting": GBTClassifier(**base, maxIter=300, maxDepth=4, stepSize=0.1,
-                                            subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed),
-    }
+def fit_classifiers(spark: SparkSession, p: Prepared, seed: int = preset.SEED) -> dict:
+    """The four below-C classifiers with their default settings."""
+    logistic = LogisticRegression(featuresCol=FEATURES, labelCol=CLASS, regParam=1.0 / p.train_v.count(), elasticNetParam=0.0,
+                                  standardization=False, maxIter=500, tol=1e-10)
+    cells = training_cells(p, seed, CLASS)
+    boosted = in_tasks(spark, cells, [(100, 3, 0.1), (300, 4, 0.1, 0.8, seed)], lambda cells, s: boost_classes(cells, *s), TreeEnsemble)
+    return {"LogisticRegression": logistic.fit(p.train_v), "RandomForest": forest(spark, cells, seed, cells.x.shape[1] ** -0.5),
+            "GradientBoosting": boosted[0], "StochasticBoosting": boosted[1]}
 
 
 def _prob(model, df: DataFrame) -> DataFrame:
+    if isinstance(model, TreeEnsemble):
+        return df.select(F.col(CLASS).cast("int").alias("label"), model.predict_column(FEATURES).alias("prob"))
     out = model.transform(df)
-    return out.select(F.col(CLASS).cast("int").alias("label"),
-                      vector_to_array("probability")[1].alias("prob"))
+    return out.select(F.col(CLASS).cast("int").alias("label"), vector_to_array("probability")[1].alias("prob"))
 
 
-def train_classifiers(spark: SparkSession, features: DataFrame, store: str, root: str | None = None,
-                      seed: int = preset.SEED) -> DataFrame:
+def train_classifiers(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
     """Fit and compare the below-C classifiers; keep the best by ROC AUC with its tables."""
     p = prepare(features, seed)
-    specs = classifier_specs(p, seed)
-    fitted = dict(zip(specs, _parallel([(lambda e=e: e.fit(p.train_v)) for e in specs.values()])))
+    fitted = fit_classifiers(spark, p, seed)
     rows = []
     for name, m in fitted.items():
-        scored = _prob(m, p.test_v).cache()
-        k = MX.classification_metrics(scored, "label", "prob")
+        k = MX.classification_metrics(_prob(m, p.test_v).cache(), "label", "prob")
         rows.append((name, k["accuracy"], k["precision"], k["recall"], k["f1"], k["roc_auc"]))
     rows.sort(key=lambda r: (-(r[5] or 0.0), r[0]))
-    best = rows[0][0]
-    fitted[best].write().overwrite().save(os.path.join(store, "best_classifier"))
+    best, path = fitted[rows[0][0]], os.path.join(store, "best_classifier")
+    if isinstance(best, TreeEnsemble):
+        best.save(spark, path)
+    else:
+        best.write().overwrite().save(path)
     p.encoder.write().overwrite().save(os.path.join(store, "encoder"))
-    _write_json(spark, os.path.join(store, "best_classifier.json"),
-                {"name": best, "kind": type(fitted[best]).__name__})
-    scored = _prob(fitted[best], p.test_v).cache()
-    MX.confusion_matrix(scored, "label", "prob").write.mode("overwrite").parquet(
-        os.path.join(store, "confusion_matrix"))
+    _write_json(spark, path + ".json", {"name": rows[0][0], "kind": type(best).__name__})
+    scored = _prob(best, p.test_v).cache()
+    MX.confusion_matrix(scored, "label", "prob").write.mode("overwrite").parquet(os.path.join(store, "confusion_matrix"))
     MX.roc_curve(scored, "label", "prob").write.mode("overwrite").parquet(os.path.join(store, "roc_curve"))
-    metrics = spark.createDataFrame(rows, "model string, accuracy double, precision double, recall double, "
-                                          "f1 double, roc_auc double")
-    metrics.write.mode("overwrite").parquet(os.path.join(store, "classification_metrics"))
-    return spark.read.parquet(os.path.join(store, "classification_metrics")).orderBy(
-        F.desc("roc_auc"), "model")
+    _write(spark, store, "classification_metrics", rows, "model string, accuracy double, precision double, recall double, "
+           "f1 double, roc_auc double")
 
 
-LOADERS = {
-    "LinearRegressionModel": LinearRegressionModel, "RandomForestRegressionModel": RandomForestRegressionModel,
-    "GBTRegressionModel": GBTRegressionModel, "LogisticRegressionModel": LogisticRegressionModel,
-    "RandomForestClassificationModel": RandomForestClassificationModel,
-    "GBTClassificationModel": GBTClassificationModel,
-}
+LOADERS = {"LinearRegressionModel": LinearRegressionModel, "LogisticRegressionModel": LogisticRegressionModel,
+           "MLPModel": MLPModel, "TreeEnsemble": TreeEnsemble}
 
 
 def load_named(spark: SparkSession, store: str, name: str):
     meta = _read_json(spark, os.path.join(store, f"{name}.json"))
     path = os.path.join(store, name)
-    if meta["kind"] == "MLPModel":
-        return meta, MLPModel.load(spark, path)
-    return meta, LOADERS[meta["kind"]].load(path)
+    load = LOADERS[meta["kind"]].load
+    return meta, load(spark, path) if meta["kind"] in ("MLPModel", "TreeEnsemble") else load(path)
 
 
 def score_table(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:
@@ -335,14 +312,17 @@ def score_table(spark: SparkSession, features: DataFrame, store: str) -> DataFra
         complete = complete & F.col(c).isNotNull()
     rows = features.withColumn("__ok", complete)
     good = encoder.transform(rows.where("__ok"))
-    if isinstance(reg, MLPModel):
+    if isinstance(reg, MLPModel | TreeEnsemble):
         good = good.withColumn("pred_efficiency", reg.predict_column(FEATURES))
     else:
         good = reg.transform(good).withColumnRenamed("prediction", "pred_efficiency").drop(
             "rawPrediction", "probability")
-    good = clf.transform(good.drop("rawPrediction", "probability", "prediction"))
-    good = good.select("LMK_KEY", "pred_efficiency",
-                       vector_to_array("probability")[1].alias("prob_below_c"))
+    if isinstance(clf, TreeEnsemble):
+        good = good.withColumn("prob_below_c", clf.predict_column(FEATURES))
+    else:
+        good = clf.transform(good.drop("rawPrediction", "probability", "prediction")).withColumn(
+            "prob_below_c", vector_to_array("probability")[1])
+    good = good.select("LMK_KEY", "pred_efficiency", "prob_below_c")
     bad = rows.where(~F.col("__ok")).select("LMK_KEY", F.lit(None).cast("double").alias("pred_efficiency"),
                                             F.lit(None).cast("double").alias("prob_below_c"))
     return good.unionByName(bad)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dwellstat.learn import jobs as J
 from dwellstat.learn import shap as SH
+from dwellstat.learn.cells import TreeEnsemble
 from dwellstat.plans import workspace
 from dwellstat.plans.stages import feature_rows
 
@@ -23,10 +24,25 @@ def _have(spark: SparkSession, store: str, name: str) -> bool:
         spark, os.path.join(store, name, "metadata"))
 
 
-def _regressors(spark: SparkSession, folder: str) -> str:
+def _boosted(spark: SparkSession, folder: str) -> str:
     store = J.store_dir(spark, folder)
+    if not _have(spark, store, "gbr_grid"):
+        J.tune_boosted(spark, feature_rows(spark, folder), store)
+    return store
+
+
+def _network(spark: SparkSession, folder: str) -> str:
+    store = J.store_dir(spark, folder)
+    if not _have(spark, store, "mlp_search"):
+        J.tune_network(spark, feature_rows(spark, folder), store)
+    return store
+
+
+def _regressors(spark: SparkSession, folder: str) -> str:
+    store = _boosted(spark, folder)
+    _network(spark, folder)
     if not _have(spark, store, "regression_metrics"):
-        J.train_regressors(spark, feature_rows(spark, folder), store)
+        J.compare_regressors(spark, feature_rows(spark, folder), store)
     return store
 
 
@@ -49,17 +65,17 @@ def train_below_c_classifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_efficiency_grid(spark: SparkSession, folder: str) -> DataFrame:
-    store = _regressors(spark, folder)
+    store = _boosted(spark, folder)
     return spark.read.parquet(os.path.join(store, "gbr_grid")).orderBy("n_trees", "max_depth", "learning_rate")
 
 
 def mlp_efficiency_search(spark: SparkSession, folder: str) -> DataFrame:
-    store = _regressors(spark, folder)
+    store = _network(spark, folder)
     return spark.read.parquet(os.path.join(store, "mlp_search"))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    store = _regressors(spark, folder)
+    store = _boosted(spark, folder)
     return spark.read.parquet(os.path.join(store, "importance")).orderBy(F.desc("importance"), "slot")
 
 
@@ -71,17 +87,15 @@ def grouped_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Attributions of the tuned boosted regressor for every training row."""
-    store = _regressors(spark, folder)
-    from pyspark.ml.regression import GBTRegressionModel
-    model = GBTRegressionModel.load(os.path.join(store, "gbr_tuned"))
-    trees = SH.read_trees(spark, os.path.join(store, "gbr_tuned"))
+    store = _boosted(spark, folder)
+    model = TreeEnsemble.load(spark, os.path.join(store, "gbr_tuned"))
     p = J.prepare(feature_rows(spark, folder))
-    return SH.shap_frame(p.train_v, "features", trees, list(model.treeWeights), ["LMK_KEY"])
+    return SH.shap_frame(p.train_v, "features", model.trees, model.weights, ["LMK_KEY"])
 
 
 def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute attribution per encoded slot, highest first."""
-    store = _regressors(spark, folder)
+    store = _boosted(spark, folder)
     vals = shap_values(spark, folder)
     imp = spark.read.parquet(os.path.join(store, "importance"))
     per = (vals.select(F.posexplode("shap").alias("slot", "v"))

@@ -8,6 +8,7 @@ is created and also set as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,14 +58,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short key for a data folder: its path and the names, sizes and times of its entries."""
-    import hashlib
+    """A short key for a data folder: its path and the path, size and time of every file at any depth."""
     fs, path = hadoop_fs(spark, folder)
-    parts = [os.path.abspath(folder) if "://" not in folder else folder]
+    parts = []
     if fs.exists(path):
-        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("|".join([str(path), *sorted(parts)]).encode("utf-8")).hexdigest()[:16]
 
 
 def table_path(spark: SparkSession, name: str, key: str) -> str:

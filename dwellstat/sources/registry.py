@@ -84,8 +84,11 @@ def checksum_records(spark: SparkSession, folder: str, kind: str, metadata: dict
 
 
 def append_records(records: DataFrame, registry_dir: str) -> None:
-    """Append records as JSON lines; earlier lines are never rewritten."""
-    records.coalesce(1).write.mode("append").json(registry_dir)
+    """Append records as JSON lines; earlier lines are never rewritten.
+
+    The shuffle keeps the hashing of files parallel and writes only the finished records as one file.
+    """
+    records.repartition(1).write.mode("append").json(registry_dir)
 
 
 def read_registry_dir(spark: SparkSession, registry_dir: str) -> DataFrame:
