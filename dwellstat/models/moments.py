@@ -192,11 +192,16 @@ def pooled(mt: MomentTable) -> tuple[float, np.ndarray, np.ndarray]:
 
 
 def independent_columns(w: np.ndarray, candidates: Sequence[int], tol: float = 1e-9) -> list[int]:
-    """Columns kept in order: each must have variance not explained by the earlier kept ones."""
+    """Columns kept in order: each must have variance not explained by the earlier kept ones.
+
+    Columns are scaled to unit variance first, so a rare level counts as much as a large measure.
+    """
+    scale = np.sqrt(np.clip(np.diag(w), 0, None))
+    w = w / np.outer(np.where(scale > 0, scale, 1), np.where(scale > 0, scale, 1))
     kept: list[int] = []
     for j in candidates:
         d = w[j, j]
-        if d <= 1e-12 * max(1.0, np.abs(np.diag(w)).max()):
+        if d <= 0:
             continue
         if kept:
             a = w[np.ix_(kept, kept)]

@@ -261,15 +261,14 @@ def archive_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     certs = tables.certificates(spark, folder)
     labels = archives.study_labels(tables.authorities(spark, folder))
     from dwellstat.operators import pipeline
-    from dwellstat.operators.lookups import small_values
     core = archives.ingest_archives(certs, selected, keep=["SOURCE_ARCHIVE"])
-    study = small_values(labels, "la_label") or []
+    region = labels.select(F.col("la_label").alias("LOCAL_AUTHORITY_LABEL"), F.lit(True).alias("__study")).distinct()
     clean_counts = (pipeline.clean_certificates(core, labels, keep=["SOURCE_ARCHIVE"])
                     .groupBy("SOURCE_ARCHIVE").agg(F.count(F.lit(1)).alias("n_clean")))
-    counts = core.groupBy("SOURCE_ARCHIVE").agg(
+    counts = core.join(region, "LOCAL_AUTHORITY_LABEL", "left").groupBy("SOURCE_ARCHIVE").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("LMK_KEY").alias("n_keys"),
-        F.count_if(F.col("LOCAL_AUTHORITY_LABEL").isin(study)).alias("n_region"),
+        F.count_if(F.col("__study")).alias("n_region"),
         F.count_if(~R.is_iso_date("LODGEMENT_DATE")).alias("n_bad_date"))
     per = counts.join(clean_counts, "SOURCE_ARCHIVE", "left").withColumnRenamed(
         "SOURCE_ARCHIVE", "file_name")

@@ -21,7 +21,7 @@ from dwellstat.streaming import certificates as S
 
 def stream_period_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.run_dir(spark, "stream-period-summary")
-    stream = S.certificate_stream(spark, folder)
+    stream = S.certificate_stream(spark, f"{folder}/certificates.parquet")
     labels = archives.study_labels(tables.authorities(spark, folder))
     S.stream_period_summary(spark, stream, selected_archives(spark, folder), labels,
                             os.path.join(run, "out"), os.path.join(run, "checkpoint"))
@@ -32,14 +32,14 @@ def stream_period_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_lodgements(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.run_dir(spark, "stream-monthly")
-    S.stream_monthly_lodgements(spark, S.certificate_stream(spark, folder), os.path.join(run, "out"),
+    S.stream_monthly_lodgements(spark, S.certificate_stream(spark, f"{folder}/certificates.parquet"), os.path.join(run, "out"),
                                 os.path.join(run, "checkpoint"))
     return S.monthly_result(spark, os.path.join(run, "out"))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.run_dir(spark, "stream-quarantine")
-    S.stream_quarantine(spark, S.certificate_stream(spark, folder), os.path.join(run, "passed"),
+    S.stream_quarantine(spark, S.certificate_stream(spark, f"{folder}/certificates.parquet"), os.path.join(run, "passed"),
                         os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"))
     q = spark.read.parquet(os.path.join(run, "quarantine"))
     return q.select("LMK_KEY", "SOURCE_ARCHIVE", "LODGEMENT_DATE", "reasons")

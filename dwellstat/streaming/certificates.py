@@ -18,17 +18,24 @@ from pyspark.sql import functions as F
 from dwellstat import preset
 from dwellstat.functions import recode as R
 from dwellstat.operators import pipeline
+from dwellstat.plans.workspace import hadoop_fs
 from dwellstat.sources import archives
 
 
-def certificate_stream(spark: SparkSession, folder: str, pattern: str = "certificates.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of certificate rows from the Parquet files in `folder` matching `pattern`."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def certificate_stream(spark: SparkSession, path: str, pattern: str | None = None,
+                       max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """A stream of certificate rows from a Parquet table: one file, a folder of part files or partitions.
+
+    With `pattern`, only files whose names match it are read. A micro-batch takes all files that have
+    landed, or about `max_bytes_per_trigger` of them.
+    """
+    fs, at = hadoop_fs(spark, path)
+    if fs.getFileStatus(at).isFile():  # a stream reads folders, so a single file is picked from its own
+        path, pattern = str(at.getParent()), at.getName()
+    options = {"pathGlobFilter": pattern, "maxBytesPerTrigger": max_bytes_per_trigger}
+    options = {k: v for k, v in options.items() if v is not None}
+    schema = spark.read.options(**options).parquet(path).schema
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def scored_periods(clean: DataFrame) -> DataFrame:
