@@ -7,7 +7,6 @@ stage's result and reads it back, so a lost executor never costs more than the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellstat.llm import bpe, decontaminate, quality, simhash, toxicity
 from dwellstat.llm.tables import read, sent_if_small
@@ -23,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents whose quality score reaches the classifier's threshold."""
     score = quality.train(docs, read(spark, folder, "labels"))
-    return docs.where(score(F.col("text")) >= quality.THRESHOLD)
+    return docs.where(score(docs["text"]) >= quality.THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +40,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids, n_tokens): each document's token ids."""
-    ids = bpe.encoder(spark)
-    return docs.select("doc_id", ids("text").alias("ids")).withColumn("n_tokens", F.size("ids"))
+    return bpe.encode_rows(docs)
 
 
 STAGES = [("toxicity", drop_toxic), ("quality", drop_poor), ("near_duplicates", drop_copies),

@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 LATIN_WORD = re.compile("[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]"
                         "|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾\\t-\\r \x85\xa0]+")
 END = "</w>"
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 KEPT_WORDS = 400_000
+ROWS_PER_PIECE = 250
 
 
 def _byte_letters() -> dict[int, str]:
@@ -62,8 +64,8 @@ class Codec:
         self.longest = max(map(len, [*self.inner, *self.final]))
         self.letters = _byte_letters()
         self.joins: dict[tuple[str, str], bool] = {}
-        self.ids: dict[str, str] = {}
-        self.texts: dict[str, str] = {}
+        self.ids: dict[str, bytes] = {}
+        self.both: dict[str, tuple[str, str]] = {}
 
     def joins_cleanly(self, left: str, right: str) -> bool:
         """Whether merging `left + right` by rank ends in exactly these two tokens.
@@ -134,18 +136,17 @@ class Codec:
                 found += (LATIN_WORD if _is_latin(plain) else WORD).findall(plain)
         return found
 
-    def round_trip(self, texts: Iterable[str | None]) -> Iterator[tuple[str, str]]:
-        """The ids of each text, as decimal numbers joined by spaces, and the text decoded from them."""
+    def _words_of(self, texts: Iterable[str | None], known: dict, entry) -> Iterator[list[str]]:
+        """The words of each text, after `known` holds entry(ids) for all of them."""
         def chunk(held):
-            new = set().union(*held).difference(self.ids)
-            if len(self.ids) + len(new) > KEPT_WORDS:
-                self.ids.clear(), self.texts.clear(), self.joins.clear()
+            new = set().union(*held).difference(known)
+            if len(known) + len(new) > KEPT_WORDS:
+                known.clear(), self.joins.clear()
                 new = set().union(*held)
             special = [(t, [self.special[t]]) for t in new & self.special.keys()]
             for word, ids in [*special, *self.encode_words(new - self.special.keys())]:
-                self.ids[word], self.texts[word] = " ".join(map(str, ids)), self.decode(ids)
-            for words in held:
-                yield " ".join(map(self.ids.__getitem__, words)), " ".join(map(self.texts.__getitem__, words))
+                known[word] = entry(ids)
+            yield from held
 
         held, size = [], 0
         for text in texts:
@@ -156,6 +157,17 @@ class Codec:
                 held, size = [], 0
         yield from chunk(held)
 
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The token ids of each text."""
+        for words in self._words_of(texts, self.ids, lambda ids: np.array(ids, np.int32).tobytes()):
+            yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
+
+    def round_trip(self, texts: Iterable[str | None]) -> Iterator[tuple[str, str]]:
+        """The ids of each text, as decimal numbers joined by spaces, and the text decoded from them."""
+        for words in self._words_of(texts, self.both, lambda ids: (" ".join(map(str, ids)), self.decode(ids))):
+            pairs = [*map(self.both.__getitem__, words)]
+            yield " ".join([ids for ids, _ in pairs]), " ".join([text for _, text in pairs])
+
 
 def codec_of(spark: SparkSession, folder: str | None = None):
     """A function that gives the codec inside a task; the vocabulary file lies in `folder` or $TOKENIZER_DIR."""
@@ -169,7 +181,7 @@ def codec_of(spark: SparkSession, folder: str | None = None):
 def encoder(spark: SparkSession, folder: str | None = None):
     """A column function from texts to arrays of token ids; missing and empty texts have none."""
     codec = codec_of(spark, folder)
-    return F.pandas_udf(lambda text: pd.Series([np.array(ids.split(), np.int32) for ids, _ in codec().round_trip(text)]), "array<int>")
+    return F.pandas_udf(lambda text: pd.Series([*codec().encode(text)]), "array<int>")
 
 
 def decoder(spark: SparkSession, folder: str | None = None):
@@ -178,6 +190,22 @@ def decoder(spark: SparkSession, folder: str | None = None):
     return F.pandas_udf(lambda ids: pd.Series([codec().decode(i if i is not None else ()) for i in ids]), "string")
 
 
+def encode_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
+    """(key, ids, n_tokens) per row. Results leave a task in small pieces, so their size never builds up there."""
+    codec = codec_of(docs.sparkSession, folder)
+
+    def run(batches):
+        for pdf in batches:
+            ids = codec().encode(pdf["text"])
+            for at in range(0, len(pdf), ROWS_PER_PIECE):
+                piece = pdf[["key"]].iloc[at:at + ROWS_PER_PIECE]
+                yield piece.assign(ids=[*islice(ids, len(piece))])
+
+    schema = f"key {docs.schema[key].dataType.simpleString()}, ids array<int>"
+    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, schema)
+            .select(F.col("key").alias(key), "ids", F.size("ids").alias("n_tokens")))
+
+
 def round_trip_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
     """(key, n_tokens, ids_sha256, decoded_sha256) per row: its token ids and their decoded text as digests.
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.plans.workspace import work_root
 
 FOLDS = 5
-_held: dict[str, object] = {}
+HOLDER = "dwellstat_worker_values"
 
 
 def once_per_worker(key: str, build):
     """The value of `build()`, kept by a Python worker between its tasks until another key is asked for."""
-    if key not in _held:
-        _held.clear()
-        _held[key] = build()
-    return _held[key]
+    # functions may reach a worker as copies with globals of their own, so the value hangs on the process
+    held = vars(sys.modules.setdefault(HOLDER, ModuleType(HOLDER))).setdefault("held", {})
+    if key not in held:
+        held.clear()
+        held[key] = build()
+    return held[key]
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -65,6 +65,7 @@ def test_token_ids_equal_the_reference_tokenizer(spark):
     rows = spark.createDataFrame([(1, "Hello world"), (1, None)], "doc_id long, text string")
     back = rows.withColumn("ids", bpe.encoder(spark)("text")).withColumn("back", bpe.decoder(spark)("ids")).collect()
     assert back[0]["back"] == "hello</w> world</w>" and back[1]["ids"] == [] and back[1]["back"] == ""
+    assert [(r["doc_id"], r["ids"]) for r in bpe.encode_rows(rows).collect()] == [(r["doc_id"], r["ids"]) for r in back]
     assert [r["n_tokens"] for r in bpe.round_trip_digests(rows).collect()] == [2, 0]
 
 
