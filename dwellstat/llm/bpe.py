@@ -31,7 +31,7 @@ LATIN_WORD = re.compile("[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹
                         "|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾\\t-\\r \x85\xa0]+")
 END = "</w>"
 CHUNK_CHARS = 1_000_000
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 ROWS_PER_PIECE = 250
 
 

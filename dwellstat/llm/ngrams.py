@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SYMBOLS, BITS, ORDER = 64, 6, 4
 RUNS = SYMBOLS ** ORDER
 SECTION = 1 << 20
-BATCH = 4 << 20
+BATCH = 1 << 20
 
 
 def _fold_table() -> bytes:
@@ -105,7 +105,8 @@ def run_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
             for part, rows in pdf.groupby("part"):
                 sums = held.setdefault(int(part), np.zeros(bins, np.uint32))
                 for _, _, runs in packed_runs(rows["text"]):
-                    sums += np.bincount(runs & np.uint32(bins - 1), minlength=bins).astype(np.uint32)
+                    some, n = np.unique(runs & np.uint32(bins - 1), return_counts=True)
+                    sums[some] += n.astype(np.uint32)
         for part, sums in held.items():
             seen = np.flatnonzero(sums)
             for at in range(0, len(seen), 1 << 20):

@@ -27,8 +27,9 @@ def _ratio_of(spark: SparkSession, parts: dict):
 
     def difference() -> np.ndarray:
         shared = ngrams.probabilities(*model.value["shared"], ngrams.ORDER - 1)
-        toxic, ordinary = (np.log(ngrams.probabilities(*model.value[c], shared=shared)) for c in (1, 0))
-        return toxic - ordinary
+        toxic, ordinary = (ngrams.probabilities(*model.value[c], shared=shared) for c in (1, 0))
+        toxic /= ordinary  # in place: each table has 64**4 entries
+        return np.log(toxic, out=toxic)
 
     @F.pandas_udf("double")
     def ratio(text: pd.Series) -> pd.Series:
