@@ -5,7 +5,6 @@ logistic fits on all model rows, and their evaluation tables.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +72,11 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _logistic_scored(rows: DataFrame) -> DataFrame:
-    encoder, model = logistic_fit(rows, fit_encoding(rows))
-    scored = model.transform(encoder.transform(rows.withColumn("__y", F.col(C).cast("double"))))
-    return scored.select(F.col(C).cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("prob"))
+    """Labels and fitted probabilities, as a column expression: tasks need no copy of the fitted model."""
+    enc = fit_encoding(rows)
+    _, model = logistic_fit(rows, enc)
+    margin = penalised.linear_score(enc, model.intercept, model.coefficients.toArray())
+    return rows.select(F.col(C).cast("int").alias("label"), (1 / (1 + F.exp(-margin))).alias("prob"))
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from dwellstat import preset
 
-# Largest entity table for which all-pairs silhouettes are computed.
-MAX_SILHOUETTE_ENTITIES = 20_000
+# Largest entity table that is sent whole to every task for the pairwise distances.
+MAX_BROADCAST_ENTITIES = 20_000
 
 
 def period_profiles(features: DataFrame, entity: str = "LOCAL_AUTHORITY_LABEL",
@@ -98,16 +98,15 @@ def silhouettes(points: DataFrame, labels: DataFrame, key: str, columns: Sequenc
     """Silhouette per entity from Euclidean distances; clusters of one score 0.
 
     Exact silhouettes need every pairwise distance. The pairs are formed on
-    the entity table (one row per authority), never on fact rows, and only
-    when the entity count is within MAX_SILHOUETTE_ENTITIES.
+    the entity table (one row per authority), never on fact rows. Beyond
+    MAX_BROADCAST_ENTITIES each task pairs two blocks of entities instead of
+    holding all of them.
     """
     p = points.join(labels, key)
-    n = p.count()
-    if n > MAX_SILHOUETTE_ENTITIES:
-        raise ValueError(f"{n} entities is too many for all-pairs silhouettes")
     a = p.select(*[F.col(c).alias(f"a_{c}") for c in [key, "cluster"] + list(columns)])
     b = p.select(*[F.col(c).alias(f"b_{c}") for c in [key, "cluster"] + list(columns)])
-    pairs = a.join(F.broadcast(b), F.col(f"a_{key}") != F.col(f"b_{key}"))
+    b = F.broadcast(b) if p.count() <= MAX_BROADCAST_ENTITIES else b.hint("shuffle_replicate_nl")
+    pairs = a.join(b, F.col(f"a_{key}") != F.col(f"b_{key}"))
     dist = F.sqrt(sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0)))
     per = (pairs.groupBy(f"a_{key}", "a_cluster", "b_cluster")
            .agg(F.avg(dist).alias("d"), F.count(F.lit(1)).alias("m")))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from dwellstat.learn import fixed
 from dwellstat.learn import metrics as MX
 from dwellstat.learn import penalised
 from dwellstat.learn import shap as SH
@@ -168,3 +169,11 @@ def test_spark_penalty_mappings_match_exact_fits(spark):
     c = lasso.coefficients.toArray()
     obj = ((yy - lasso.intercept - x @ c) ** 2).sum() / (2 * n) + 0.01 * np.abs(c).sum()
     assert obj == pytest.approx(best, rel=1e-6)
+
+
+def test_logistic_metrics_of_a_data_folder(spark, small_dir):
+    m = fixed.classification_metrics(spark, small_dir).first()
+    counts = {(r.actual, r.predicted): r.n for r in fixed.confusion_matrix(spark, small_dir).collect()}
+    assert sum(counts.values()) == m.n
+    assert m.accuracy == pytest.approx((counts[0, 0] + counts[1, 1]) / m.n)
+    assert 0.5 < m.roc_auc <= 1

@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 
+from dwellstat.models import segments
 from dwellstat.plans import analysis
 
 
@@ -52,3 +53,13 @@ def test_kmeans_and_silhouettes(spark, small_dir):
         a = dist[i, own & (np.arange(len(x)) != i)].mean()
         b = min(dist[i, lab == c].mean() for c in set(lab) if c != lab[i])
         assert abs(sil.s.iloc[i] - (b - a) / max(a, b)) < 1e-9
+
+
+def test_silhouettes_are_the_same_beyond_the_broadcast_bound(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(f"E{i}", float(x), float(y), i % 3) for i, (x, y) in enumerate(rng.normal(size=(30, 2)))]
+    table = spark.createDataFrame(rows, "name string, x double, y double, cluster int")
+    find = lambda: segments.silhouettes(table.select("name", "x", "y"), table.select("name", "cluster"), "name", ["x", "y"]).toPandas()
+    sent = find()
+    monkeypatch.setattr(segments, "MAX_BROADCAST_ENTITIES", 5)
+    assert np.allclose(find().s, sent.s) and len(sent) == 30
