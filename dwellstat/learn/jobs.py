@@ -46,6 +46,7 @@ MLP_LAYERS = [(128, 64), (64, 32), (128, 32)]
 MLP_ALPHA = [1e-4, 1e-3]
 MLP_EPOCHS = [300, 400]
 MLP_TRIES = 6
+MLP_HELD = 0.1
 FOLDS = 3
 FOREST_TREES = 200
 
@@ -76,7 +77,7 @@ def prepare(features: DataFrame, seed: int = preset.SEED) -> Prepared:
 
 
 # Version of the learner settings and training code; part of every model-store key.
-STORE_VERSION = "4"
+STORE_VERSION = "5"
 
 
 def store_dir(spark: SparkSession, folder: str) -> str:
@@ -91,12 +92,13 @@ def _parallel(fns):
         return [f.result() for f in futures]
 
 
-def training_cells(p: Prepared, seed: int = preset.SEED, label: str = LABEL) -> Cells:
-    """The cells of the training rows, with each row dealt to one of three folds."""
+def training_cells(p: Prepared, seed: int = preset.SEED, label: str = LABEL, held: float = 0.0) -> Cells:
+    """The cells of the training rows, with each row dealt to one of three folds; `held` is the share of
+    rows in each fold that is kept back for early stopping."""
     text = vector_to_array(FEATURES).cast("string")
     keyed = p.train_v.withColumn("__fv", text)
-    fold = F.floor(uniform_key(seed, ["LMK_KEY", LABEL, "__fv"]) * FOLDS).cast("int")
-    return cells_of(keyed, FEATURES, label, fold)
+    place = uniform_key(seed, ["LMK_KEY", LABEL, "__fv"]) * FOLDS
+    return cells_of(keyed, FEATURES, label, F.floor(place).cast("int"), held=place - F.floor(place) < held)
 
 
 def boosted_grid(spark: SparkSession, cells: Cells) -> tuple[list[tuple], TreeEnsemble]:
@@ -203,7 +205,7 @@ def tune_boosted(spark: SparkSession, features: DataFrame, store: str, seed: int
 
 def tune_network(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
     """Search the neural regressor's settings; save the best network and the table of tries."""
-    search, model = mlp_search(spark, training_cells(prepare(features, seed), seed), seed)
+    search, model = mlp_search(spark, training_cells(prepare(features, seed), seed, held=MLP_HELD), seed)
     model.save(spark, os.path.join(store, "mlp_tuned"))
     _write(spark, store, "mlp_search", search, "hidden_layers string, alpha double, max_iter int, mean_cv_rmse double, chosen boolean")
 
@@ -219,7 +221,7 @@ def compare_regressors(spark: SparkSession, features: DataFrame, store: str, see
     linear = dict(zip(specs, _parallel([(lambda e=e: e.fit(p.train_v)) for e in specs.values()])))
     own = {"RandomForest": forest(spark, cells, seed),
            "GradientBoosting": in_tasks(spark, cells, [(200, 3, 0.05)], lambda cells, s: boost(cells, *s), TreeEnsemble)[0],
-           "MLP": in_tasks(spark, cells, [seed], lambda cells, s: fit_network(cells, seed=s), MLPModel)[0],
+           "MLP": in_tasks(spark, training_cells(p, seed, held=MLP_HELD), [seed], lambda cells, s: fit_network(cells, seed=s), MLPModel)[0],
            "GBR (tuned)": TreeEnsemble.load(spark, os.path.join(store, "gbr_tuned")),
            "MLP (tuned)": MLPModel.load(spark, os.path.join(store, "mlp_tuned"))}
     rows = ([_reg_row(name, p, spark_scorer(m)) for name, m in linear.items()]

@@ -9,6 +9,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from dwellstat.learn import metrics as MX
 from dwellstat.learn import penalised
 from dwellstat.learn import shap as SH
 from dwellstat.learn.encoding import fit_encoder, fit_encoding
-from dwellstat.learn.mlp import fit_mlp
+from dwellstat.learn.cells import Cells, cells_of
+from dwellstat.learn.mlp import fit_mlp, fit_network, forward
 
 
 def rows(spark, n=1200, seed=5):
@@ -177,3 +179,20 @@ def test_logistic_metrics_of_a_data_folder(spark, small_dir):
     assert sum(counts.values()) == m.n
     assert m.accuracy == pytest.approx((counts[0, 0] + counts[1, 1]) / m.n)
     assert 0.5 < m.roc_auc <= 1
+
+
+def test_network_weighs_cells_by_their_rows():
+    x = np.linspace(-1, 1, 1000)[:, None]
+    y, n, none = 4 * x[:, 0] ** 2, np.ones(1000), np.zeros(1000)
+    n[500] = 9001  # nine of ten rows lie at the bottom of the curve
+    model = fit_network(Cells(x, none.astype(int), n, y, none, none, none[:0]), (), 0.0, 300, lr=0.01)
+    line = np.polyfit(x[:, 0], y, 1, w=np.sqrt(n))
+    assert np.allclose(forward(model.params, x), np.polyval(line, x[:, 0]), atol=0.1)
+
+
+def test_rows_are_held_out_of_every_cell(spark):
+    data = spark.range(4000).selectExpr("id", "if(id % 8 = 0, 1D, 0D) a", "cast(id % 5 as double) label")
+    vectors = VectorAssembler(inputCols=["a", "a"], outputCol="features").transform(data)
+    cells = cells_of(vectors, "features", "label", held=F.rand(3) < 0.1)
+    share = [cells.n[cells.held & (cells.x[:, 0] == v)].sum() / cells.n[cells.x[:, 0] == v].sum() for v in (0, 1)]
+    assert cells.n.sum() == 4000 and all(0.05 < s < 0.16 for s in share)
