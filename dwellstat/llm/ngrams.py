@@ -46,15 +46,18 @@ FOLD = _fold_table()
 _PAD = bytes(ORDER - 1)
 
 
-def _sections(texts: Iterable[str | None]) -> Iterator[tuple[int, bytes]]:
-    """(text number, folded bytes) pieces that overlap by three symbols, so every run of four lies in one."""
+def _sections(texts: Iterable[str | None], shared: int = 0) -> Iterator[tuple[int, bytes]]:
+    """(text number, folded bytes) pieces that overlap by three symbols, so every run of four lies in one.
+
+    `shared` is the number of runs that a piece has in common with the next.
+    """
     for i, text in enumerate(texts):
         data = _PAD + (text or "").lower().encode("utf-8", "replace").translate(FOLD)
-        for start in range(0, max(len(data) - len(_PAD), 1), SECTION):
-            yield i, data[start:start + SECTION + len(_PAD)]
+        for start in range(0, max(len(data) - len(_PAD) - shared, 1), SECTION):
+            yield i, data[start:start + SECTION + len(_PAD) + shared]
 
 
-def packed_runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def packed_runs(texts: Iterable[str | None], shared: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of (text numbers, runs per piece, packed runs of four); the last symbol is in the low bits."""
     held: list[tuple[int, bytes]] = []
     size = 0
@@ -71,7 +74,7 @@ def packed_runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.nd
             inside[starts + k] = False
         return np.array([i for i, _ in held]), lengths - len(_PAD), runs[inside]
 
-    for piece in _sections(texts):
+    for piece in _sections(texts, shared):
         held.append(piece)
         size += len(piece[1])
         if size >= BATCH:
@@ -92,6 +95,21 @@ def mean_over_text(table: np.ndarray, texts: list[str | None]) -> np.ndarray:
     return total / np.maximum(count, 1)
 
 
+def highest_passage(table: np.ndarray, texts: list[str | None], width: int) -> np.ndarray:
+    """The highest mean of `table` over any `width` successive runs of a text, or over all of a shorter one."""
+    best = np.full(len(texts), -np.inf)
+    for owner, length, runs in packed_runs(texts, width - 1):
+        sums = np.concatenate([[0.0], np.cumsum(table[runs], dtype=np.float64)])
+        ends = np.cumsum(length)
+        highest = (sums[ends] - sums[ends - length]) / np.maximum(length, 1)
+        if (long := length > width).any():
+            passages = np.append(sums[width:] - sums[:-width], 0.0)
+            bounds = np.stack([(ends - length)[long], ends[long] - width + 1], 1).ravel()
+            highest[long] = np.maximum.reduceat(passages, bounds)[::2] / width  # without those across two pieces
+        np.maximum.at(best, owner, highest)
+    return best
+
+
 def run_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """(part, run, n): how often each run of `order` symbols occurs, over the rows (part int, text).
 

@@ -2,7 +2,8 @@
 
 Both models count runs of four characters in labelled texts and share their lower orders, which are
 counted over all texts, labelled or not: an expression that a class has hardly seen is judged by how
-common it is in the whole collection. A text's score rests on the difference of its mean log-likelihoods.
+common it is in the whole collection. A text's score rests on its most toxic passage, the one with the
+highest difference of mean log-likelihoods, so a few words count as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from dwellstat.llm.tables import fold, labelled_sample, once_per_worker, read
 
 TRAINING_ROWS = 50_000
 CALIBRATION_FOLD = 1
+PASSAGE = 12  # runs, about two words
 
 
 def _ratio_of(spark: SparkSession, parts: dict):
-    """A column function giving toxic minus ordinary mean log-likelihood."""
+    """A column function giving the highest toxic minus ordinary mean log-likelihood of a text's passages."""
     model, key = spark.sparkContext.broadcast(parts), uuid.uuid4().hex
 
     def difference() -> np.ndarray:
@@ -33,7 +35,7 @@ def _ratio_of(spark: SparkSession, parts: dict):
 
     @F.pandas_udf("double")
     def ratio(text: pd.Series) -> pd.Series:
-        return pd.Series(ngrams.mean_over_text(once_per_worker(key, difference), list(text)))
+        return pd.Series(ngrams.highest_passage(once_per_worker(key, difference), list(text), PASSAGE))
 
     return ratio
 

@@ -55,6 +55,29 @@ def test_long_texts_are_scored_in_sections(monkeypatch):
     assert np.allclose(ngrams.mean_over_text(table, texts), whole, atol=1e-5)
 
 
+def test_highest_passage_matches_a_plain_search(monkeypatch):
+    table = np.random.default_rng(2).normal(size=ngrams.RUNS).astype(np.float32)
+    texts = ["some words and more words " * 9, "", "x", None, "twelve runs.", "other words here"]
+    monkeypatch.setattr(ngrams, "SECTION", 7)
+    monkeypatch.setattr(ngrams, "BATCH", 50)
+    got = ngrams.highest_passage(table, texts, 12)
+    for text, found in zip(texts, got):
+        values = [v for _, _, runs in ngrams.packed_runs([text]) for v in table[runs]]
+        spans = [values[i:i + 12] for i in range(max(len(values) - 11, 1))]
+        assert abs(found - max(np.mean(s) if s else 0 for s in spans)) < 1e-5
+
+
+def test_a_few_toxic_words_count_in_a_long_text(spark):
+    rng = random.Random(4)  # all texts and the insult are made up for the test
+    words = "the of and house river stone green walking under never always bright cold old new".split()
+    plain = lambda n: " ".join(rng.choices(words, k=n))
+    rows = [(i, f"{plain(6)} you zuqqing wexpig {plain(6)}" if i % 2 else plain(15), "en", "") for i in range(400)]
+    rows += [(1000, f"{plain(400)} you zuqqing wexpig {plain(400)}", "en", ""), (1001, plain(800), "en", "")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    out = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert (out[1000], out[1001]) == (1, 0)
+
+
 def test_noise_is_rejected_and_prose_kept(spark):
     rng = random.Random(1)
     words = "the of and house river stone green walking under never always bright cold old new".split()
