@@ -18,7 +18,9 @@ from dwellstat.llm.tables import once_per_worker, read, saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BAND_WIDTH = 4.0
+# Quartile distances from the quartiles to the ends of the band. Beyond them lie
+# many poor texts and hardly any good ones; each end is set by its own count of both.
+LOWER_WIDTH, UPPER_WIDTH = 3.0, 2.5
 
 
 def log_perplexity_of(spark: SparkSession, runs: np.ndarray, counts: np.ndarray):
@@ -36,13 +38,13 @@ def log_perplexity_of(spark: SparkSession, runs: np.ndarray, counts: np.ndarray)
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                     band_width: float = BAND_WIDTH) -> DataFrame:
+                     lower_width: float = LOWER_WIDTH, upper_width: float = UPPER_WIDTH) -> DataFrame:
     """Per row of `docs`: its word and line counts, its log-perplexity, and whether it is kept.
 
     A text fails the base rules with fewer than 50 words or with more than half of its words in repeated
     three-word windows. Of the rest, those are kept whose log-perplexity lies within the band of their
-    language: the quartiles of that language's passing texts, widened by `band_width` times their
-    distance. Missing texts count as empty and fail; missing languages form one language of their own.
+    language: the quartiles of that language's passing texts, widened by `lower_width` and
+    `upper_width` times their distance. Missing texts count as empty and fail; missing languages form one language of their own.
     Repeated rows are judged alike. Columns of `docs` beside the three named ones are not returned.
     """
     spark = docs.sparkSession
@@ -55,8 +57,9 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
                                  | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
     quartiles = (measured.where("not base_failed").groupBy(F.col("lang").alias("of"))
                  .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q")))
-    spread = (F.col("q")[1] - F.col("q")[0]) * band_width
-    bands = quartiles.select("of", (F.col("q")[0] - spread).alias("lower"), (F.col("q")[1] + spread).alias("upper"))
+    distance = F.col("q")[1] - F.col("q")[0]
+    bands = quartiles.select("of", (F.col("q")[0] - distance * lower_width).alias("lower"),
+                             (F.col("q")[1] + distance * upper_width).alias("upper"))
     return (measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
             .select(F.col("id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower"), F.col("upper"))).alias("kept"),

@@ -91,6 +91,13 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert perplexity.quality_verdicts(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_bands_reject_most_poor_texts_and_keep_the_good(spark, big_dir):
+    docs, labels = read(spark, big_dir, "documents"), read(spark, big_dir, "labels")
+    out = perplexity.quality_verdicts(docs).where("not base_failed").join(labels, "doc_id").toPandas()
+    kept = out.groupby("quality")["kept"].mean()
+    assert kept[0] < 0.3 and kept[1] > 0.99
+
+
 @pytest.mark.parametrize("scores,label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
 def test_scores_hold_on_texts_kept_out_of_training(spark, mid_dir, scores, label):
     docs, labels = read(spark, mid_dir, "documents"), read(spark, mid_dir, "labels")
