@@ -50,6 +50,9 @@ MLP_HELD = 0.1
 FOLDS = 3
 FOREST_TREES = 200
 
+# What the training jobs write to the store as models; all else there is a table.
+MODELS = {"encoder", "gbr_tuned", "mlp_tuned", "best_regressor", "best_classifier"}
+
 
 @dataclass
 class Prepared:
@@ -265,8 +268,11 @@ def fit_classifiers(spark: SparkSession, p: Prepared, seed: int = preset.SEED) -
 def _prob(model, df: DataFrame) -> DataFrame:
     if isinstance(model, TreeEnsemble):
         return df.select(F.col(CLASS).cast("int").alias("label"), model.predict_column(FEATURES).alias("prob"))
-    out = model.transform(df)
-    return out.select(F.col(CLASS).cast("int").alias("label"), vector_to_array("probability")[1].alias("prob"))
+    # not by transform(): a freshly fitted model's summary holds the session, which cannot always be sent to tasks
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(FEATURES), weights, lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(float(model.intercept)), lambda total, x: total + x)
+    return df.select(F.col(CLASS).cast("int").alias("label"), (1 / (1 + F.exp(-margin))).alias("prob"))
 
 
 def train_classifiers(spark: SparkSession, features: DataFrame, store: str, seed: int = preset.SEED) -> None:
