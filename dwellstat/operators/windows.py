@@ -9,7 +9,7 @@ whole in one task, as a window partitioned by that key would be.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellstat.functions import recode as R
@@ -87,3 +87,22 @@ def merge_upsert(target: DataFrame, incoming: DataFrame, listing: DataFrame,
     cols = target.columns
     both = target.unionByName(incoming.select(*cols))
     return latest_version(both, listing, key).select(*cols)
+
+
+def version_changes(certificates: DataFrame, listing: DataFrame, key: str = "LMK_KEY", watched: str = "CURRENT_ENERGY_EFFICIENCY") -> DataFrame:
+    """(key, from_archive, to_archive, changed_columns, old_efficiency, new_efficiency) of each version that differs from the one before.
+
+    A key has one version for each archive, in order of publication; archives missing from the listing come
+    first, equal times go by name. Nulls equal each other only. Keys with a single version, nearly all of them,
+    are left out by a first pass over two columns, so that few whole rows are moved.
+    """
+    archive = F.col("SOURCE_ARCHIVE")
+    several = certificates.groupBy(key).agg(F.min(archive).alias("a"), F.max(archive).alias("b")).where("a != b").select(key)
+    versions = _with_version(join_small(certificates, several, [key], "left_semi").dropDuplicates([key, "SOURCE_ARCHIVE"]), listing)
+    columns = [c for c in certificates.columns if c not in (key, "SOURCE_ARCHIVE")]
+    order = Window.partitionBy(key).orderBy(*_version_order())
+    pairs = versions.select(key, F.struct("SOURCE_ARCHIVE", *columns).alias("new"), F.lag(F.struct("SOURCE_ARCHIVE", *columns)).over(order).alias("old")).where("old is not null")
+    changed = F.array_compact(F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), c) for c in columns]))
+    return (pairs.select(key, F.col("old.SOURCE_ARCHIVE").alias("from_archive"), F.col("new.SOURCE_ARCHIVE").alias("to_archive"), changed.alias("changed_columns"),
+                         F.col("old")[watched].alias("old_efficiency"), F.col("new")[watched].alias("new_efficiency"))
+            .where(F.size("changed_columns") > 0))

@@ -2,10 +2,8 @@
 
 CSV columns are read as text and bound by name (never by position), common
 null tokens become nulls, and numbers are converted with `try_cast`, so a
-bad value gives a null instead of failing the scan. Zipped extracts are read
-one task per archive: the member CSV is streamed in Arrow batches inside
-`mapInPandas`, and archives that cannot be opened are reported as rows of
-their own instead of stopping the job.
+bad value gives a null instead of failing the scan. Quoted fields may hold
+line breaks, so a plain CSV file is read by one task; `extracts` splits large ones.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat import preset
+from dwellstat.sources import extracts
 
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "None", "nan", "NaN"]
 
@@ -34,20 +33,20 @@ def _typed(df: DataFrame, columns: Sequence[tuple[str, str]], extra: Sequence =
 def scan_csv_typed(spark: SparkSession, path: str | list[str],
                    columns: Sequence[tuple[str, str]] = preset.CORE_COLUMNS) -> DataFrame:
     """Header CSV files, the named columns with declared types; a missing column is an error."""
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).csv(path))
     return _typed(raw, columns)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Header CSV with inferred types, optionally cut to some columns (for small result tables)."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("inferSchema", True).csv(path)
     return df.select(*columns) if columns else df
 
 
 def scan_csv_parts(spark: SparkSession, pattern: str, tolerate_bad: bool = True) -> DataFrame:
     """Many (gzip or plain) CSV part files as one table; malformed lines give nulls when tolerated."""
-    return (spark.read.option("header", True).option("mode", "PERMISSIVE" if tolerate_bad else "FAILFAST")
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE" if tolerate_bad else "FAILFAST")
             .csv(pattern))
 
 
@@ -75,71 +74,18 @@ def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def _zip_reader(member: str, columns: list[str], batch_rows: int):
-    def run(batches):
-        import csv
-        import io
-        import zipfile
-        import zlib
-
-        import pandas as pd
-
-        def emit(rows, path):
-            frame = pd.DataFrame(rows, columns=columns)
-            frame["__archive"] = path
-            frame["__error"] = None
-            return frame
-        for pdf in batches:
-            for raw_path in pdf["path"]:
-                path = raw_path[len("file:"):] if raw_path.startswith("file:") else raw_path
-                try:
-                    with zipfile.ZipFile(path) as zf:
-                        names = [n for n in zf.namelist() if n.endswith(member)]
-                        if not names:
-                            raise KeyError(f"no {member} in archive")
-                        with zf.open(names[0]) as fh:
-                            reader = csv.DictReader(io.TextIOWrapper(fh, encoding="utf-8", newline=""))
-                            missing = [c for c in columns if c not in (reader.fieldnames or [])]
-                            if missing:
-                                raise KeyError(f"missing columns {missing}")
-                            rows = []
-                            for rec in reader:
-                                rows.append([rec.get(c) for c in columns])
-                                if len(rows) >= batch_rows:
-                                    yield emit(rows, raw_path)
-                                    rows = []
-                            if rows:
-                                yield emit(rows, raw_path)
-                except (zipfile.BadZipFile, KeyError, OSError, EOFError, UnicodeDecodeError,
-                        zlib.error, csv.Error) as exc:
-                    bad = pd.DataFrame([[None] * len(columns)], columns=columns)
-                    bad["__archive"] = raw_path
-                    bad["__error"] = f"{type(exc).__name__}: {exc}"
-                    yield bad
-    return run
-
-
-def scan_zip_csv(spark: SparkSession, pattern: str, member: str = "certificates.csv",
-                 columns: Sequence[tuple[str, str]] = preset.CORE_COLUMNS,
-                 batch_rows: int = 50_000) -> tuple[DataFrame, DataFrame]:
-    """(rows, unreadable archives) of the member CSV inside every zip archive matching `pattern`.
-
-    Only archive paths are listed by Spark (contents are not loaded into the
-    listing); each archive is then streamed by one task, so archive sizes are
-    not bounded by task memory. An archive that fails part-way contributes no
-    rows at all, only its error. Rows carry SOURCE_ARCHIVE.
+def scan_zip_csv(spark: SparkSession, path: str, member: str = extracts.MEMBER,
+                 columns: Sequence[tuple[str, str]] = preset.CORE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """(rows, unread archives) of the member CSV inside every zip archive below `path`, on any storage Spark reads.
+
+    An archive counts wholly or not at all. Rows carry SOURCE_ARCHIVE, the archive's file name.
     """
-    names = [c for c, _ in columns]
-    paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(pattern)
-             .select("path").repartition(F.col("path")))
-    schema = ", ".join(f"`{c}` string" for c in names) + ", __archive string, __error string"
-    raw = paths.mapInPandas(_zip_reader(member, names, batch_rows), schema).cache()
-    errors = raw.where(F.col("__error").isNotNull()).select(
-        F.col("__archive").alias("archive"), F.col("__error").alias("error"))
-    failed = errors.select(F.col("archive").alias("__archive")).distinct()
-    good = raw.where(F.col("__error").isNull()).join(failed, "__archive", "left_anti")
-    archive = F.element_at(F.split(F.col("__archive"), "/"), -1).alias("SOURCE_ARCHIVE")
-    return _typed(good, columns, [archive]), errors
+    landed = extracts.landed_files(spark, path, "*.zip")
+    report = extracts.archive_report(landed, "path", member=member).cache()
+    rows = extracts.merge_zip_archives(landed, report, "path", member=member, columns=columns)
+    unread = report.where(F.col("status") != extracts.READ)
+    return (rows.withColumn("SOURCE_ARCHIVE", F.element_at(F.split("SOURCE_ARCHIVE", "/"), -1)),
+            unread.select(F.col("path").alias("archive"), F.coalesce("detail", "status").alias("error")))
 
 
 def csv_header(spark: SparkSession, path: str) -> str:
