@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellstat import preset
 from dwellstat.learn import metrics as MX
 from dwellstat.learn import penalised
+from dwellstat.learn.backtest import forward_ridge
 from dwellstat.learn.encoding import FEATURES, encoding_table, fit_encoder, fit_encoding
 from dwellstat.plans.samples import model_rows
 from dwellstat.plans.stages import feature_rows
@@ -34,6 +35,11 @@ def ridge_efficiency(spark: SparkSession, folder: str, alpha: float = 1.0) -> Da
     return penalised.coefficient_table(spark, b0, b)
 
 
+def forward_year_backtest(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Errors of the ridge model in each year when it is fitted on all earlier ones."""
+    return forward_ridge(_rows(spark, folder), Y, alpha)
+
+
 def lasso_efficiency(spark: SparkSession, folder: str, alpha: float = 0.01) -> DataFrame:
     rows = _rows(spark, folder)
     b0, b, _ = penalised.lasso(rows, fit_encoding(rows), Y, alpha)

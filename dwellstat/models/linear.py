@@ -19,6 +19,9 @@ from dwellstat.functions import distributions as D
 from dwellstat.models.moments import (Design, MomentTable, design_frame, design_source, encoder,
                                       independent_columns, within)
 
+# A draw whose signs all agree repeats the observed statistic, up to this relative error.
+ROUNDING = 1e-9
+
 
 @dataclass
 class Fit:
@@ -122,13 +125,13 @@ def wild_cluster_bootstrap(fit: Fit, state: dict, terms: Sequence[str], draws: i
         with np.errstate(divide="ignore", invalid="ignore"):
             if mode == "null":
                 t_star = coef_star / se_star
-                stat = np.abs(t_star) >= abs(t_obs)
+                stat = np.abs(t_star) >= abs(t_obs) * (1 - ROUNDING)
             elif mode == "centred":
                 t_star = (coef_star - fit.beta[j]) / se_star
-                stat = np.abs(t_star) >= abs(t_obs)
+                stat = np.abs(t_star) >= abs(t_obs) * (1 - ROUNDING)
             else:
                 t_star = coef_star / se_star
-                stat = np.abs(t_star) >= abs(t_obs)
+                stat = np.abs(t_star) >= abs(t_obs) * (1 - ROUNDING)
         ok = np.isfinite(t_star)
         out[term] = float(stat[ok].mean()) if ok.any() else float("nan")
     return out

@@ -138,6 +138,10 @@ def _psi_from(theta: np.ndarray, q: int) -> np.ndarray:
     return lower @ lower.T
 
 
+# A search without a further step has found a maximum if the slope is below this share of the value.
+STALLED = 1e-6
+
+
 def _bfgs_max(f, x0: np.ndarray, iters: int = 200, h: float = 1e-6, gtol: float = 1e-6):
     """Maximise f by BFGS with central-difference gradients and a backtracking line search."""
     def grad(x):
@@ -151,7 +155,7 @@ def _bfgs_max(f, x0: np.ndarray, iters: int = 200, h: float = 1e-6, gtol: float
     fx = f(x)
     g = grad(x)
     hinv = np.eye(len(x))
-    converged = False
+    flat = lambda: bool(np.max(np.abs(g)) < STALLED * (1 + abs(fx)))
     for _ in range(iters):
         step = hinv @ g
         t = 1.0
@@ -162,20 +166,21 @@ def _bfgs_max(f, x0: np.ndarray, iters: int = 200, h: float = 1e-6, gtol: float
                 break
             t *= 0.5
         else:
-            converged = True
-            break
+            if flat() or np.array_equal(hinv, np.eye(len(x))):  # no step helps, not even straight up
+                break
+            hinv = np.eye(len(x))
+            continue
         gn = grad(xn)
         s, yv = xn - x, gn - g
         x, fx, g = xn, fn, gn
         if np.max(np.abs(g)) < gtol:
-            converged = True
             break
         sy = s @ yv
         if sy < 0:
             rho = -1.0 / sy
             i_ = np.eye(len(x))
-            hinv = (i_ - rho * np.outer(s, yv)) @ hinv @ (i_ - rho * np.outer(yv, s)) + rho * np.outer(s, s)
-    return x, fx, converged
+            hinv = (i_ + rho * np.outer(s, yv)) @ hinv @ (i_ + rho * np.outer(yv, s)) + rho * np.outer(s, s)
+    return x, fx, flat()
 
 
 def fit_random_slopes(gm: GroupMoments, iters: int = 200) -> dict:

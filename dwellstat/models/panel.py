@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dwellstat import preset
 from dwellstat.models import linear as L
-from dwellstat.models.moments import Design, Term, categorical, moment_table
+from dwellstat.models.moments import Design, MomentTable, Term, categorical, moment_table
 
 PANEL_REQUIRED = [preset.PANEL_ENTITY, "YEAR"] + preset.PANEL_CATEGORICALS + preset.PANEL_NUMERICS
 POOLED_REQUIRED = (["CURRENT_ENERGY_EFFICIENCY", "POLICY_PERIOD"] + preset.POOLED_CATEGORICALS
@@ -115,6 +115,38 @@ def event_study(features: DataFrame, outcomes: Sequence[str] = preset.PANEL_OUTC
     return df.orderBy("outcome", "year")
 
 
+def bootstrapped_rows(mt: MomentTable, k: int, outcome: int, lead: Term, draws: int, seed: int) -> list[tuple]:
+    """(level, coef, t, wild-cluster-bootstrap p-value) of each lead term that the model keeps, all from one moment table."""
+    fit, state = L.within_fit(mt, range(k), outcome)
+    p = L.wild_cluster_bootstrap(fit, state, lead.names, draws, seed)
+    return [(name.split("=", 1)[1], float(b), float(b / s), p[name]) for name, b, s in zip(fit.names, fit.beta, fit.se()) if name in p]
+
+
+def event_study_bootstrap(features: DataFrame, outcomes: Sequence[str] = preset.PANEL_OUTCOMES, baseline_year: int = 2008,
+                          draws: int = 999, seed: int = preset.SEED) -> DataFrame:
+    """Year effects of the event study with wild-cluster-bootstrap p-values, each under its own null."""
+    rows = panel_rows(features, require_period=False)
+    lead = year_term(rows, baseline_year)
+    out = [(o, int(year), *figures) for o, (design, mt, y) in fit_within(rows, lead, outcomes).items()
+           for year, *figures in bootstrapped_rows(mt, design.k, y, lead, draws, seed)]
+    return features.sparkSession.createDataFrame(out, "outcome string, year int, coef double, t double, wcb_pval double").orderBy("outcome", "year")
+
+
+def subgroup_bootstrap(features: DataFrame, subgroups=None, draws: int = 999, seed: int = preset.SEED) -> DataFrame:
+    """Period effects of each subgroup with wild-cluster-bootstrap p-values from its own rows."""
+    rows = panel_rows(features)
+    out = []
+    for name, condition, outcome in subgroups or SUBGROUPS:
+        part = rows.where(F.expr(condition) & F.col(outcome).isNotNull())
+        lead = period_term(part)
+        design = Design([lead, *control_terms(part)], [outcome])
+        mt = moment_table(part, design, preset.PANEL_ENTITY)
+        if mt.total_n:
+            out += [(name, outcome, *figures) for figures in bootstrapped_rows(mt, design.k, design.k, lead, draws, seed)]
+    return features.sparkSession.createDataFrame(
+        out, "subgroup string, outcome string, policy_period string, coef double, t double, wcb_pval double")
+
+
 SUBGROUPS = [
     ("gas", "HAS_MAINS_GAS", "CURRENT_ENERGY_EFFICIENCY"),
     ("non_gas", "NOT HAS_MAINS_GAS", "CURRENT_ENERGY_EFFICIENCY"),

@@ -52,6 +52,14 @@ def subgroup_effects(spark: SparkSession, folder: str) -> DataFrame:
     return P.subgroup_effects(feature_rows(spark, folder))
 
 
+def event_study_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return P.event_study_bootstrap(feature_rows(spark, folder))
+
+
+def subgroup_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return P.subgroup_bootstrap(feature_rows(spark, folder))
+
+
 def compare_gas_effects(spark: SparkSession, folder: str) -> DataFrame:
     return P.compare_effects(P.subgroup_effects(feature_rows(spark, folder)))
 
