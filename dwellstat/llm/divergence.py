@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellstat.llm.tables import read
+from dwellstat.llm.tables import read, sent_if_small
 from dwellstat.plans.workspace import run_dir
 
 MIN_DOCS = 10
@@ -118,6 +118,12 @@ def _share(n: Column | str, total: str = "total", words: str = "words") -> Colum
     return F.expr("1L") + F.call_function("div", (wide(n) + 2) * F.lit(SCALE).cast("decimal(10,0)"), wide(total) + 2 * wide(words))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _gap(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})")
 
@@ -132,25 +138,18 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     texts and names count as empty ones, repeated rows count again, other columns are not used, and an empty
     table gives no rows. A language without kept words has pairs of distance 0.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "word-counts")
-    (docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-     .mapInPandas(_count_words, "lang string, source string, word string, n long, docs long")
-     .groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).write.parquet(path))
-    counts = spark.read.schema("lang string, source string, word string, n long, docs long").parquet(path)
-
-    words = (counts.where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= min_docs).drop("docs"))
-    kept = counts.drop("docs").join(words, ["lang", "word"])
-    langs = (counts.where("word = ''").select("lang").distinct()
-             .join(words.groupBy("lang").agg(F.count("*").alias("words"), F.sum("all_n").alias("all_total")), "lang", "left").na.fill(0))
-    groups = (counts.where("word = ''").select("lang", "source").join(langs, "lang")
-              .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").na.fill(0, ["total"]))
-    path = run_dir(spark, "word-groups")
-    groups.write.parquet(path)
-    groups = spark.read.schema(groups.schema).parquet(path)
-
-    shares = kept.join(groups, ["lang", "source"]).withColumn("p", _share("n")).withColumn("q", _share("all_n", "all_total"))
+    texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
+    of_word = Window.partitionBy("lang", "word")  # one shuffle by word serves the counts and these sums
+    kept = _written(texts.mapInPandas(_count_words, "lang string, source string, word string, n long, docs long")
+                    .repartition("lang", "word").groupBy("lang", "word", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                    .select("lang", "source", "word", "n", F.sum("docs").over(of_word).alias("docs"), F.sum("n").over(of_word).alias("all_n"),
+                            (F.min("source").over(of_word) == F.col("source")).alias("first"))
+                    .where((F.col("docs") >= min_docs) | (F.col("word") == "")).drop("docs"), "word-counts")
+    langs = kept.groupBy("lang").agg(F.count_if(F.col("first") & (F.col("word") != "")).alias("words"), F.sum("n").alias("all_total"))
+    groups = sent_if_small(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang"))
+
+    shares = (kept.where("word != ''").join(groups, ["lang", "source"])
+              .select("lang", "source", "word", "words", _share("n").alias("p"), _share("all_n", "all_total").alias("q")))
     blocks = F.ceil(F.col("words") / BLOCK_WORDS).cast("int")
     cells = shares.select("lang", F.pmod(F.xxhash64("word"), blocks).cast("int").alias("block"), "source", "word", "p")
     empty = (groups.where("words > 0").select("lang", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "source", F.lit("").alias("word"), _share(F.lit(0)).alias("p"))
