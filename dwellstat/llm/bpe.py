@@ -157,6 +157,10 @@ class Codec:
                 held, size = [], 0
         yield from chunk(held)
 
+    def forget(self) -> None:
+        """Drop the words encoded so far."""
+        self.ids.clear(), self.both.clear(), self.joins.clear()
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
         for words in self._words_of(texts, self.ids, lambda ids: np.array(ids, np.int32).tobytes()):
@@ -200,6 +204,7 @@ def encode_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", folder
             for at in range(0, len(pdf), ROWS_PER_PIECE):
                 piece = pdf[["key"]].iloc[at:at + ROWS_PER_PIECE]
                 yield piece.assign(ids=[*islice(ids, len(piece))])
+        codec().forget()  # the worker may wait for another job's tasks
 
     schema = f"key {docs.schema[key].dataType.simpleString()}, ids array<int>"
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, schema)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 SYMBOLS, BITS, ORDER = 64, 6, 4
 RUNS = SYMBOLS ** ORDER
-SECTION = 1 << 20
-BATCH = 1 << 20
+SECTION = 1 << 18
+BATCH = 1 << 18
 
 
 def _fold_table() -> bytes:
@@ -95,7 +95,7 @@ def mean_over_text(table: np.ndarray, texts: list[str | None]) -> np.ndarray:
     return total / np.maximum(count, 1)
 
 
-def highest_passage(table: np.ndarray, texts: list[str | None], width: int) -> np.ndarray:
+def highest_passage(table: np.ndarray | RunTable, texts: list[str | None], width: int) -> np.ndarray:
     """The highest mean of `table` over any `width` successive runs of a text, or over all of a shorter one."""
     best = np.full(len(texts), -np.inf)
     for owner, length, runs in packed_runs(texts, width - 1):
@@ -142,13 +142,28 @@ def sorted_counts(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]
             for part, rows in pdf.groupby("part")}
 
 
+def discounted(runs: np.ndarray, counts: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """(what each context leaves to the order below, what each counted run keeps), as chances.
+
+    There are three discounts, for runs seen once, twice and more often, estimated from the counts of counts.
+    """
+    contexts = SYMBOLS ** (order - 1)
+    ones, twos, threes, fours = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+    rate = ones / (ones + 2 * twos)
+    discount = np.clip([0, 1 - 2 * rate * twos / ones, 2 - 3 * rate * threes / twos, 3 - 4 * rate * fours / threes],
+                       [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])[np.minimum(counts, 3)]
+    context = runs // SYMBOLS
+    total = np.bincount(context, counts, contexts)
+    spare = np.where(total > 0, np.bincount(context, discount, contexts) / np.maximum(total, 1), 1)
+    return spare.astype(np.float32), ((counts - discount) / total[context]).astype(np.float32)
+
+
 def probabilities(runs: np.ndarray, counts: np.ndarray, order: int = ORDER,
                   shared: np.ndarray | None = None) -> np.ndarray:
     """The chance of a run's last symbol after the symbols before it, for all 64**order packed runs.
 
     The highest order uses the counts, each lower one the number of different symbols seen before a run.
-    Each order has three discounts (for runs seen once, twice and more often) estimated from its counts
-    of counts; what they free goes to the order below. `shared` gives the probabilities of one lower
+    What an order's discounts free goes to the order below. `shared` gives the probabilities of one lower
     order from a larger corpus, used in place of this model's own.
     """
     contexts = SYMBOLS ** (order - 1)
@@ -158,13 +173,42 @@ def probabilities(runs: np.ndarray, counts: np.ndarray, order: int = ORDER,
         lower = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     else:
         lower = probabilities(*np.unique(runs % contexts, return_counts=True), order - 1, shared)
-    ones, twos, threes, fours = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    rate = ones / (ones + 2 * twos)
-    discount = np.clip([0, 1 - 2 * rate * twos / ones, 2 - 3 * rate * threes / twos, 3 - 4 * rate * fours / threes],
-                       [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])[np.minimum(counts, 3)]
-    context = runs // SYMBOLS
-    total = np.bincount(context, counts, contexts)
-    spare = np.where(total > 0, np.bincount(context, discount, contexts) / np.maximum(total, 1), 1).astype(np.float32)
+    spare, kept = discounted(runs, counts, order)
     p = (spare.reshape(-1, max(contexts // SYMBOLS, 1), 1) * lower.reshape(1, -1, SYMBOLS)).reshape(-1)
-    p[runs] += ((counts - discount) / total[context]).astype(np.float32)
+    p[runs] += kept
     return p
+
+
+class RunTable:
+    """A value for every packed run: its own if the run was counted, else that of its context.
+
+    Each context has a mask of the symbols counted after it; the set bits before a symbol give its value's place.
+    """
+
+    def __init__(self, runs: np.ndarray, values: np.ndarray, of_context: np.ndarray):
+        self.values, self.of_context = np.append(values, 0).astype(np.float32), of_context.astype(np.float32)
+        self.masks = np.zeros(len(of_context), np.uint64)
+        np.bitwise_or.at(self.masks, runs // SYMBOLS, np.uint64(1) << (runs % SYMBOLS).astype(np.uint64))
+        self.starts = np.searchsorted(runs, np.arange(len(of_context)) * SYMBOLS).astype(np.int32)
+
+    def __getitem__(self, runs: np.ndarray) -> np.ndarray:
+        context = runs // SYMBOLS
+        masks, bit = self.masks[context], np.uint64(1) << (runs % SYMBOLS).astype(np.uint64)
+        own = self.values[self.starts[context] + np.bitwise_count(masks & (bit - np.uint64(1)))]
+        return np.where(masks & bit, own, self.of_context[context])
+
+
+def log_ratio(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], shared: np.ndarray) -> RunTable:
+    """The logarithm of one model's chance of a run over the other's, where both share the order below.
+
+    A run that neither counted has the ratio of what its context leaves to that order, whatever the run.
+    """
+    runs = np.union1d(one[0], other[0])
+    spares, chances = [], []
+    for counted in (one, other):
+        spare, kept = discounted(*counted)
+        p = spare[runs // SYMBOLS] * shared[runs % len(shared)]
+        p[np.searchsorted(runs, counted[0])] += kept
+        spares.append(spare)
+        chances.append(p)
+    return RunTable(runs, np.log(chances[0] / chances[1]), np.log(spares[0] / spares[1]))

@@ -27,11 +27,9 @@ def _ratio_of(spark: SparkSession, parts: dict):
     """A column function giving the highest toxic minus ordinary mean log-likelihood of a text's passages."""
     model, key = spark.sparkContext.broadcast(parts), uuid.uuid4().hex
 
-    def difference() -> np.ndarray:
+    def difference() -> ngrams.RunTable:
         shared = ngrams.probabilities(*model.value["shared"], ngrams.ORDER - 1)
-        toxic, ordinary = (ngrams.probabilities(*model.value[c], shared=shared) for c in (1, 0))
-        toxic /= ordinary  # in place: each table has 64**4 entries
-        return np.log(toxic, out=toxic)
+        return ngrams.log_ratio(model.value[1], model.value[0], shared)
 
     @F.pandas_udf("double")
     def ratio(text: pd.Series) -> pd.Series:
