@@ -8,6 +8,7 @@ band to hold them all. Bands that reach the bound are then aligned.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from dwellstat.llm.tables import read
 
-Q = 12
+Q = 10
+LEAST_CHARS = 12
 CHARS_PER_EDIT = 20
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 21
+MATCHES = 1 << 20
+BANDS = 1 << 40
 _BASE = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,7 +35,7 @@ def normal(text: str | None) -> str:
 
 
 def run_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each run of Q (12) characters, by doubling: runs of 1, 2, 4, 8, then 8 + 4."""
+    """A 64-bit hash of each run of Q (10) characters, by doubling: runs of 1, 2, 4, 8, then 8 + 2."""
     power = lambda n: np.uint64(pow(int(_BASE), n, 1 << 64))
     one = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     if len(one) < Q:
@@ -39,7 +43,7 @@ def run_hashes(text: str) -> np.ndarray:
     two = one[:-1] * power(1) + one[1:]
     four = two[:-2] * power(2) + two[2:]
     eight = four[:-4] * power(4) + four[4:]
-    return (eight[:-4] * power(4) + four[8:]) * _MIX
+    return (eight[:-2] * power(2) + two[8:]) * _MIX
 
 
 def edits(passage: str, region: str) -> tuple[int, int, int] | None:
@@ -91,22 +95,39 @@ class PassageIndex:
         self.screen[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
         length = np.array([len(t) for t in texts], np.int64)
         self.budget = length // CHARS_PER_EDIT
-        self.bound = np.maximum(length + 1 - Q - self.budget * Q, 1)
+        self.bound = length + 1 - Q - self.budget * Q  # at least 1, as a passage has 20 characters for each edit
 
     def regions(self, text: str) -> list[tuple[int, int]]:
         """(passage number, first diagonal) of every band that shares enough runs with a passage."""
         own = run_hashes(text)
         at = np.flatnonzero(self.screen[own >> np.uint64(64 - FILTER_BITS)])
+        bands, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
         first = np.searchsorted(self.hashes, own[at], "left")
         times = np.searchsorted(self.hashes, own[at], "right") - first
+        cuts = np.searchsorted(np.cumsum(times), np.arange(MATCHES, times.sum() + 1, MATCHES), "right")
+        for part in np.split(np.arange(len(at)), cuts):
+            more, counts = np.unique(self._bands(at[part], first[part], times[part], len(text)), return_counts=True)
+            bands, place = np.unique(np.concatenate([bands, more]), return_inverse=True)
+            shared = np.bincount(place, np.concatenate([shared, counts]), len(bands)).astype(np.int64)
+        owner, band = np.divmod(bands, BANDS)
+        near = shared >= self.bound[owner]
+        return [(int(o), int(b * (self.budget[o] + 1))) for o, b in zip(owner[near], band[near] - BANDS // 2)]
+
+    def _bands(self, at: np.ndarray, first: np.ndarray, times: np.ndarray, length: int) -> np.ndarray:
+        """A number for passage and band of each match, a text position counting once for a band.
+
+        Without that, a character repeated in both texts would match everywhere and fill each band many times.
+        """
         hit = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        owner = self.owner[hit]
-        diagonal = np.repeat(at, times) - self.place[hit]
-        step = self.budget[owner] + 1
-        band = diagonal // step  # bands are two steps wide, so each diagonal lies in two of them
-        keys = np.stack([np.concatenate([owner, owner]), np.concatenate([band, band - 1])])
-        bands, shared = np.unique(keys, axis=1, return_counts=True)
-        return [(int(o), int(b * (self.budget[o] + 1))) for o, b in bands[:, shared >= self.bound[bands[0]]].T]
+        owner, position = self.owner[hit], np.repeat(at, times)
+        band = owner * BANDS + BANDS // 2 + (position - self.place[hit]) // (self.budget[owner] + 1)
+        new = np.ones(len(band), bool)
+        new[1:] = (band[1:] != band[:-1]) | (position[1:] != position[:-1])  # matches of a position come by passage and place
+        position, band = position[new], band[new]
+        low = band - 1  # bands are two steps wide, so each diagonal lies in two of them
+        again = np.zeros(len(band), bool)
+        again[:-1] = (band[1:] == low[:-1]) & (position[1:] == position[:-1])
+        return np.concatenate([band, low[~again]])
 
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(passage id, start, end, edits) of each place of a passage, the best of overlapping ones."""
@@ -118,10 +139,11 @@ class PassageIndex:
             if hit := edits(self.texts[o], region):
                 found.setdefault(o, []).append((hit[0], low + hit[1], low + hit[2]))
         for o, hits in found.items():
-            kept: list[tuple[int, int, int]] = []
+            kept: list[tuple[int, int]] = []  # apart from each other, in order
             for cost, start, end in sorted(set(hits)):
-                if all(end <= s or start >= e for _, s, e in kept):
-                    kept.append((cost, start, end))
+                n = bisect(kept, (start, end))
+                if (not n or kept[n - 1][1] <= start) and (n == len(kept) or end <= kept[n][0]):
+                    kept.insert(n, (start, end))
                     yield self.ids[o], start, end, cost
 
 
@@ -144,7 +166,7 @@ def passages_in(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     found = None
     for block in range(blocks):
         part = [(r["id"], normal(r["text"])) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toLocalIterator()]
-        part = [(i, t) for i, t in part if len(t) >= Q]
+        part = [(i, t) for i, t in part if len(t) >= LEAST_CHARS]
         sent = spark.sparkContext.broadcast(([i for i, _ in part], [t for _, t in part]))
 
         def search(batches, sent=sent):

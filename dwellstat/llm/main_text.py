@@ -23,13 +23,15 @@ TRAINING_CHARS = 10_000
 STEPS = 120
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^<>\"']*(?:\"[^\"]*\"[^<>\"']*|'[^']*'[^<>\"']*)*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S | re.I)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)([^<>\"']*+(?:\"[^\"]*\"[^<>\"']*+|'[^']*'[^<>\"']*+)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>", re.S | re.I)
+CLOSED = re.compile(r"(?:-->|</[a-z]+\s*>)\Z", re.I)
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = set("article main content story entry post".split())
 REMARKS = set("comment comments reply replies discussion disqus respond".split())
+OF_POSTS = set("post entry story open closed".split())  # an article may say that it takes remarks without being one
 AROUND = set("""nav navbar navigation menu footer sidebar aside complementary breadcrumb breadcrumbs ad ads advert adverts advertisement
     banner promo sponsor sponsored cookie cookies consent notice alert popup modal dialog newsletter subscribe subscription form search
     login signup share sharing social related recommended pagination pager toolbar widget copyright contentinfo hidden""".split())
@@ -37,17 +39,17 @@ AROUND = set("""nav navbar navigation menu footer sidebar aside complementary br
 
 def purpose(tag: str, attributes: str, outer: str) -> str:
     """What an element is for: "article", "around" (everything else on a page), "remarks", or as outside it."""
-    if outer == "remarks":
+    if outer == "remarks" or tag in ("body", "html"):
         return outer
     words = {tag}
     for name, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         name = name.lower()
         words |= {w.lower() for w in WORD.findall(value)} if name in ("class", "id", "role") else {"hidden"} if value.strip("\"'") != "false" else set()
-    if words & REMARKS:
+    if words & REMARKS and not (tag == "article" and words & OF_POSTS):
         return "remarks"
     if words & AROUND or "header" in words and outer != "article":
         return "around"
-    return "article" if words & ARTICLE and tag not in ("body", "html") else outer
+    return "article" if words & ARTICLE else outer
 
 
 def blocks_of(html: str | None) -> list[tuple[str, str, str, float]]:
@@ -64,8 +66,15 @@ def blocks_of(html: str | None) -> list[tuple[str, str, str, float]]:
         pieces.clear()
         linked = 0
 
-    for m in [*TOKEN.finditer(html), None]:
-        piece = html[at:m.start() if m else len(html)]
+    # no tag starts behind the last ">", so only what a comment or script leaves open can reach the end
+    tags_end, last = html.rfind(">") + 1, None
+    tokens = [*TOKEN.finditer(html, 0, tags_end)]
+    if tokens and tokens[-1].end() == tags_end and not (tokens[-1][3] or tokens[-1][6]):
+        last = tokens[-1][0]
+    open_ended = last is not None and (last.startswith("<!--") or tokens[-1][1]) and not CLOSED.search(last)
+    text_end = tags_end if open_ended else (html.find("<!--", tags_end) % (len(html) + 1))
+    for m in [*tokens, None]:
+        piece = html[at:m.start() if m else text_end]
         if piece:
             pieces.append(piece)
             linked += len(piece) if in_link else 0

@@ -1,6 +1,7 @@
 """SimHash groups and benchmark passages against exhaustive comparison. All texts are made up."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -75,8 +76,8 @@ def least_edits(passage, text):
 
 def test_passages_match_full_alignment():
     rng = random.Random(4)
-    passages = ["".join(rng.choices("abcdefg hij", k=n)).strip() or "x" * n for n in (12, 19, 40, 90, 200)]
-    passages = [D.normal(p) for p in passages if len(D.normal(p)) >= D.Q]
+    passages = ["".join(rng.choices("abcdefg hij", k=n)).strip() or "x" * n for n in (12, 19, 20, 22, 23, 40, 90, 200)]
+    passages = [D.normal(p) for p in passages if len(D.normal(p)) >= D.LEAST_CHARS]
     index = D.PassageIndex(list(range(len(passages))), passages)
     for _ in range(120):
         n = rng.randrange(len(passages))
@@ -91,6 +92,21 @@ def test_passages_match_full_alignment():
         assert not got or (got[0][3] == want == least_edits(passages[n], text[got[0][1]:got[0][2]]))
 
 
+def test_every_single_edit_of_a_short_passage_is_found():
+    passage = "abcdefghij klmnopqrst"
+    index = D.PassageIndex([1], [passage])
+    for at in range(len(passage)):
+        for changed in (passage[:at] + passage[at + 1:], passage[:at] + "z" + passage[at + 1:], passage[:at] + "z" + passage[at:]):
+            assert [hit[3] for hit in index.find(f"before {changed} after")] == [int(passage not in f"before {changed} after")]
+
+
+def test_repeated_characters_take_seconds():
+    index = D.PassageIndex([1, 2], ["-" * 200, "a plain passage of text"])
+    started = time.process_time()
+    hits = list(index.find("-" * 1_000_000))
+    assert 4_000 < len(hits) <= 5_000 and time.process_time() - started < 120
+
+
 def test_passages_in_rows_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(D, "BLOCK_CHARS", 60)
     items = [(i, f"benchmark question number {i} asks about topic {i * 7919}") for i in range(8)] + [(98, None), (99, "short")]

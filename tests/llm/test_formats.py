@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from itertools import product
 
@@ -127,3 +128,26 @@ def test_viterbi_finds_the_best_path():
         assert np.isclose(score(main_text.decode(rows, weights, moves)), max(map(score, product((0, 1), repeat=6))))
 
 
+
+
+def test_pages_with_unclosed_tags_take_seconds():
+    started = time.process_time()
+    for start in ("<a", "<a ", "<", "<!", "<a '", '<p x="'):
+        main_text.blocks_of("<p>text</p>" + start * (1_000_000 // len(start)))
+    assert time.process_time() - started < 120
+
+
+def test_text_behind_the_last_tag():
+    texts = lambda html: [b[0] for b in main_text.blocks_of(html)]
+    assert texts("<p>one</p>two <b") == ["one", "two <b"]
+    assert texts("<p>one</p>two <!-- three") == ["one", "two"]
+    assert texts("<p>one<!-- two > three") == ["one"]
+    assert texts("<p>one<script>if (a > b) c") == ["one"]
+    assert texts("plain") == ["plain"] and texts("") == []
+
+
+def test_articles_may_say_that_they_take_remarks():
+    roles = lambda html: {text: role for text, _, role, _ in main_text.blocks_of(html)}
+    page = '<body class="comments-open"><article class="post comments-closed"><p>story</p></article><div class="comments"><p>reply</p></div></body>'
+    assert roles(page) == {"story": "article", "reply": "remarks"}
+    assert roles('<article class="comment"><p>reply</p></article>') == {"reply": "remarks"}
