@@ -7,6 +7,7 @@ stage's result and reads it back, so a lost executor never costs more than the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellstat.llm import bpe, decontaminate, quality, simhash, toxicity
 from dwellstat.llm.tables import read, sent_if_small
@@ -26,10 +27,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(sent_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near-duplicates: that with the smallest doc_id, rows without one last.
+
+    Rows are told apart by id and text, as an id may be missing or repeat with other texts.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("version"))
+    marked = docs.withColumn("same_row", row)
+    groups = simhash.near_duplicate_groups(marked, "same_row")
+    kept = marked.join(sent_if_small(groups.where("same_row != component_id").select("same_row").distinct()), "same_row", "left_anti")
+    repeated = sent_if_small(groups.groupBy("same_row").count().where("count > 1").select("same_row"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "same_row", "left_semi").dropDuplicates(["same_row"])
+        kept = kept.join(repeated, "same_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
