@@ -11,6 +11,7 @@ from dwellstat.models import panel as P
 from dwellstat.models import segments as S
 from dwellstat.models.moments import moment_table
 from dwellstat.operators import summaries
+from dwellstat.plans import outputs
 from dwellstat.plans.stages import feature_rows
 
 Z_COLUMNS = [f"z_{i + 1}" for i in range(len(preset.POLICY_ORDER))]
@@ -40,16 +41,32 @@ def pearson_test(spark: SparkSession, folder: str) -> DataFrame:
     return H.pearson_test(feature_rows(spark, folder))
 
 
+def _written_by(effects: DataFrame, folder: str, name: str, parts: dict[str, str], kind: str | None = None) -> DataFrame:
+    """The effects, after writing the rows that meet each condition as a CSV table of their own."""
+    effects = effects.cache()
+    for part, condition in parts.items():
+        outputs.written(effects.where(condition), folder, f"{name}_{part}", "csv", kind, one_file=True)
+    return effects
+
+
+def _by_outcome() -> dict[str, str]:
+    return {o: f"outcome = '{o}'" for o in preset.PANEL_OUTCOMES}
+
+
 def policy_effects_fe(spark: SparkSession, folder: str) -> DataFrame:
-    return P.policy_effects(feature_rows(spark, folder))
+    """Period effects of the three outcomes, each also written and registered as a table."""
+    return _written_by(P.policy_effects(feature_rows(spark, folder)), folder, "policy_effects", _by_outcome(), "table")
 
 
 def event_study_effects(spark: SparkSession, folder: str) -> DataFrame:
-    return P.event_study(feature_rows(spark, folder))
+    """Year effects of the three outcomes, each also written as a table."""
+    return _written_by(P.event_study(feature_rows(spark, folder)), folder, "event_study", _by_outcome())
 
 
 def subgroup_effects(spark: SparkSession, folder: str) -> DataFrame:
-    return P.subgroup_effects(feature_rows(spark, folder))
+    """Period effects of the subgroups; each pair is also written as a table."""
+    pairs = {"gas": "subgroup in ('gas', 'non_gas')", "tenure": "subgroup in ('owner', 'private_rent')"}
+    return _written_by(P.subgroup_effects(feature_rows(spark, folder)), folder, "subgroup_effects", pairs)
 
 
 def event_study_bootstrap(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.learn import jobs as J
 from dwellstat.learn import shap as SH
 from dwellstat.learn.cells import TreeEnsemble
-from dwellstat.plans import workspace
+from dwellstat.plans import outputs, workspace
 from dwellstat.plans.stages import feature_rows
 
 
@@ -81,23 +82,39 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_importance(spark: SparkSession, folder: str) -> DataFrame:
     imp = feature_importance(spark, folder)
-    return (imp.groupBy(F.col("source").alias("variable")).agg(F.sum("importance").alias("importance"))
-            .orderBy(F.desc("importance"), "variable"))
+    grouped = (imp.groupBy(F.col("source").alias("variable")).agg(F.sum("importance").alias("importance"))
+               .orderBy(F.desc("importance"), "variable"))
+    return outputs.kept(grouped, folder, "grouped_importance", "csv", "table")
+
+
+def _explained(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
+    model = TreeEnsemble.load(spark, os.path.join(_boosted(spark, folder), "gbr_tuned"))
+    rows = J.prepare(feature_rows(spark, folder)).train_v.withColumn("encoded", vector_to_array("features"))
+    return SH.shap_frame(rows, "features", model.trees, model.weights, keep)
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Attributions of the tuned boosted regressor for every training row."""
-    store = _boosted(spark, folder)
-    model = TreeEnsemble.load(spark, os.path.join(store, "gbr_tuned"))
-    p = J.prepare(feature_rows(spark, folder))
-    return SH.shap_frame(p.train_v, "features", model.trees, model.weights, ["LMK_KEY"])
+    return _explained(spark, folder, ["LMK_KEY"])
+
+
+def top_pairs(explained: DataFrame, importance: DataFrame, top: int = 5) -> DataFrame:
+    """(LMK_KEY, slot, value, shap) of every explained row for the slots of highest importance."""
+    slots = [r["slot"] for r in importance.orderBy(F.desc("importance"), "slot").limit(top).collect()]
+    pair = lambda slot: F.struct(F.lit(slot).alias("slot"), F.col("encoded")[slot].alias("value"), F.col("shap")[slot].alias("shap"))
+    return explained.select("LMK_KEY", F.explode(F.array(*map(pair, slots))).alias("p")).select("LMK_KEY", "p.*")
 
 
 def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean absolute attribution per encoded slot, highest first."""
+    """Mean absolute attribution per encoded slot, highest first.
+
+    The attributions of all training rows are written as `shap_values`, and those of the five most important
+    slots, each with the row's value there, as `shap_pairs`.
+    """
     store = _boosted(spark, folder)
-    vals = shap_values(spark, folder)
+    vals = outputs.published(_explained(spark, folder, ["LMK_KEY", "encoded"]), folder, "shap_values")
     imp = spark.read.parquet(os.path.join(store, "importance"))
+    outputs.written(top_pairs(vals, imp), folder, "shap_pairs")
     per = (vals.select(F.posexplode("shap").alias("slot", "v"))
            .groupBy("slot").agg(F.avg(F.abs("v")).alias("mean_abs_shap")))
     return (imp.select("slot", "source", "level").join(per, "slot", "left")
@@ -108,7 +125,7 @@ def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
 def batch_score_certificates(spark: SparkSession, folder: str) -> DataFrame:
     _regressors(spark, folder)
     store = _classifiers(spark, folder)
-    return J.score_table(spark, feature_rows(spark, folder), store)
+    return outputs.published(J.score_table(spark, feature_rows(spark, folder), store), folder, "scored_certificates")
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

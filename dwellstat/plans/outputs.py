@@ -45,3 +45,17 @@ def written(df: DataFrame, folder: str, name: str, form: str = "parquet", kind:
 def published(df: DataFrame, folder: str, name: str, kind: str | None = None) -> DataFrame:
     """Write a new version of a table as Parquet and read it back."""
     return df.sparkSession.read.schema(df.schema).parquet(written(df, folder, name, kind=kind))
+
+
+def kept(df: DataFrame, folder: str, name: str, form: str, kind: str | None = None) -> DataFrame:
+    """The small result table itself, after writing it as one file of a new version."""
+    rows = df.cache()
+    written(rows, folder, name, form, kind, one_file=True)
+    return rows
+
+
+def published_sides(df: DataFrame, folder: str, name: str, side: str = "split") -> DataFrame:
+    """Write a tagged table with a folder for each side, such as training and test rows, and read it back."""
+    path = os.path.join(_home(df.sparkSession, folder, name), f"{time.time_ns():020d}")
+    df.write.partitionBy(side).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

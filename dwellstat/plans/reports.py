@@ -3,8 +3,8 @@
 Each job takes a Spark session and the folder holding the landed tables and
 returns the result as a lazy DataFrame (small lookups and scalars used to
 shape the plan are computed on the way). Every report reads the feature table,
-which is written once per data folder; writing report outputs is left to the
-stage runner, so the same job serves an interactive call and a batch run.
+which is written once per data folder. Jobs whose tables others read also write
+them as a new version of a named output (see `outputs`).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dwellstat import preset
 from dwellstat.functions import recode as R
 from dwellstat.operators import filters, quality, summaries, windows
+from dwellstat.plans import outputs
 from dwellstat.plans.stages import clean_rows, core_rows, feature_rows, selected_archives
 from dwellstat.sources import archives, tables
 
@@ -30,8 +31,12 @@ def select_national_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Core table: every row of the selected area archives, 31 declared columns."""
-    return core_rows(spark, folder)
+    """Core table: every row of the selected area archives, 31 declared columns, written and read back.
+
+    Selected archives without rows are written beside it as `unread_archives`.
+    """
+    outputs.written(ingest_unread_archives(spark, folder), folder, "unread_archives", "csv", one_file=True)
+    return outputs.published(core_rows(spark, folder), folder, "core")
 
 
 def ingest_unread_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +46,14 @@ def ingest_unread_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_certificates(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean table: study-region rows with standard categories and plausible values."""
-    return clean_rows(spark, folder)
+    """Clean table: study-region rows with standard categories and plausible values, written and read back.
+
+    The rows that went in and came out are written beside it as `clean_counts`.
+    """
+    clean = outputs.published(clean_rows(spark, folder), folder, "clean")
+    counts = [(core_rows(spark, folder).count(), clean.count())]
+    outputs.written(spark.createDataFrame(counts, "rows_in long, rows_out long"), folder, "clean_counts", "json", one_file=True)
+    return clean
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +82,8 @@ def api_policy_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.period_summary(feature_rows(spark, folder))
+    """Centre, share below C and size per policy period; also written as one CSV file."""
+    return outputs.kept(summaries.period_summary(feature_rows(spark, folder)), folder, "period_summary", "csv")
 
 
 def period_summary_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,15 +226,21 @@ def iqr_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_dataset(feature_rows(spark, folder))
+    """The validation report of the feature table; also written as JSON."""
+    return outputs.kept(quality.validate_dataset(feature_rows(spark, folder)), folder, "validation", "json")
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dataset_manifest(feature_rows(spark, folder))
+    """The feature table's manifest; also written as JSON."""
+    return outputs.kept(quality.dataset_manifest(feature_rows(spark, folder)), folder, "manifest", "json")
 
 
 def quality_missingness(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.missingness(feature_rows(spark, folder))
+    """Nulls per column; written as CSV together with the column descriptions and the drift table."""
+    features = feature_rows(spark, folder)
+    for name, table in (("describe_columns", quality.describe_columns), ("mean_drift", quality.mean_drift)):
+        outputs.written(table(features), folder, name, "csv", one_file=True)
+    return outputs.kept(quality.missingness(features), folder, "quality_missingness", "csv")
 
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellstat import preset
 from dwellstat.operators import sampling
+from dwellstat.plans import outputs
 from dwellstat.plans.stages import feature_rows
 
 MODEL_COLUMNS = preset.LEARN_CATEGORICALS + preset.LEARN_NUMERICS + [
@@ -37,8 +38,8 @@ def split_model_rows(spark: SparkSession, folder: str, seed: int = preset.SEED)
 
 
 def stratified_split(spark: SparkSession, folder: str, seed: int = preset.SEED) -> DataFrame:
-    """Split sizes per side and class."""
-    return (split_model_rows(spark, folder, seed)
+    """Split sizes per side and class, of the training and test rows that are written as `model_split`."""
+    return (outputs.published_sides(split_model_rows(spark, folder, seed), folder, "model_split")
             .groupBy("split", preset.LEARN_CLASS_TARGET).agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("split"), preset.LEARN_CLASS_TARGET))
 
@@ -50,8 +51,8 @@ def dwelling_split_rows(spark: SparkSession, folder: str, seed: int = preset.SEE
 
 
 def dwelling_group_split(spark: SparkSession, folder: str, seed: int = preset.SEED) -> DataFrame:
-    """Dwellings and rows on each side of the dwelling-level split."""
-    return (dwelling_split_rows(spark, folder, seed).groupBy("split")
+    """Dwellings and rows on each side of the dwelling-level split, whose rows are written as `dwelling_split`."""
+    return (outputs.published_sides(dwelling_split_rows(spark, folder, seed), folder, "dwelling_split").groupBy("split")
             .agg(F.count_distinct("BUILDING_REFERENCE_NUMBER").alias("n_dwellings"),
                  F.count(F.lit(1)).alias("n_rows"))
             .orderBy(F.desc("split")))

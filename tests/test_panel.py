@@ -177,7 +177,7 @@ def test_random_slopes_find_a_maximum(features):
         near = lower + np.tril(rng.normal(0, 0.02, lower.shape))
         assert M.reml_loglik(gm, near @ near.T)[0] <= fit["loglik"] + 1e-3
     names, x, y = pooled(pdf)
-    z = x[:, gm.z_idx]
+    z = x[:, [names.index(fit["names"][i]) for i in gm.z_idx]]
     cov = fit["sigma2"] * np.eye(len(y))
     for g in pdf.LOCAL_AUTHORITY_LABEL.unique():
         at = np.flatnonzero(pdf.LOCAL_AUTHORITY_LABEL == g)
