@@ -165,6 +165,12 @@ def moment_table(df: DataFrame, design: Design, group: str | None = None) -> Mom
     shift = np.array(shift)
     schema = "g string, n bigint, s array<double>, m array<double>"
     part = z.mapInPandas(_partial_moments(encode, width, shift), schema)
+    return summed_by_group(part, names, shift)
+
+
+def summed_by_group(part: DataFrame, names: list[str], shift: np.ndarray) -> MomentTable:
+    """Add up partial moments (g, n, s, m) by group and position, and bring the sums to the driver."""
+    width = len(names)
     summed = (part.select("g", F.posexplode(F.concat("s", "m")).alias("pos", "v"))
               .groupBy("g", "pos").agg(F.sum("v").alias("v")))
     counts = part.groupBy("g").agg(F.sum("n").alias("n")).collect()

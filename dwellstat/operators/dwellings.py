@@ -99,3 +99,28 @@ def retrofit_potential(standing: DataFrame, groups: Sequence[str] = ("LOCAL_AUTH
                                      F.sum("c").alias("n_can_reach_c"), (F.sum("gap") / F.sum("gaps")).alias("mean_gap"))
             .where("n_dwellings > 0")
             .select(*[F.when(F.col(f"all_{g}") == 1, ALL).otherwise(F.col(g)).alias(g) for g in groups], "n_dwellings", "n_below_c", "n_can_reach_c", "mean_gap"))
+
+
+def time_to_score(clean: DataFrame, score: float = preset.BELOW_C_THRESHOLD, dwelling: str = DWELLING) -> DataFrame:
+    """(TENURE_STD, days, n_at_risk, n_upgraded, below_share): how long dwellings found below a score stay below it.
+
+    A dwelling enters on its first date below the score and leaves on its first later date at or above it; one that
+    is never found there counts as below up to its last date and as unknown afterwards (the Kaplan-Meier estimate).
+    Its tenure is that of the entry; '(all)' holds every dwelling.
+    """
+    below = F.col("CURRENT_ENERGY_EFFICIENCY") < score
+    # One row for each dwelling and date bounds what the window below holds for a dwelling, however many rows share it.
+    dates = (assessed(clean, dwelling).groupBy(dwelling, F.unix_seconds("LODGEMENT_DATE").alias("at"))
+             .agg(F.min(F.when(below, F.col("TENURE_STD"))).alias("tenure"), F.max(below).alias("below"), F.max(~below).alias("above"))
+             .withColumn("entry", F.min(F.when(F.col("below"), F.col("at"))).over(Window.partitionBy(dwelling))))
+    upgraded = F.min(F.when(F.col("above") & (F.col("at") > F.col("entry")), F.col("at")))
+    spells = (dates.where("at >= entry").groupBy(dwelling, "entry")
+              .agg(upgraded.alias("upgraded"), F.max("at").alias("last"), F.max(F.when(F.col("at") == F.col("entry"), F.col("tenure"))).alias("tenure")))
+    days = ((F.coalesce("upgraded", "last") - F.col("entry")) / 86400).cast("int")
+    counts = (spells.groupBy("tenure", days.alias("days")).agg(F.count("upgraded").alias("n_upgraded"), F.count("*").alias("n"))
+              .select(F.explode(F.array("tenure", F.lit(ALL))).alias("TENURE_STD"), "days", "n_upgraded", "n")
+              .groupBy("TENURE_STD", "days").agg(F.sum("n_upgraded").alias("n_upgraded"), F.sum("n").alias("n")))
+    tenure = Window.partitionBy("TENURE_STD")
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(tenure.orderBy(F.desc("days")))).where("n_upgraded > 0")
+    staying = F.product(1 - F.col("n_upgraded") / F.col("n_at_risk")).over(tenure.orderBy("days"))
+    return at_risk.select("TENURE_STD", "days", "n_at_risk", "n_upgraded", staying.alias("below_share"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellstat import preset
+from dwellstat.models import absorbed
 from dwellstat.models import hypothesis as H
 from dwellstat.models import mixed as M
 from dwellstat.models import panel as P
 from dwellstat.models import segments as S
 from dwellstat.models.moments import moment_table
 from dwellstat.operators import summaries
+from dwellstat.operators.dwellings import DWELLING
 from dwellstat.plans import outputs
 from dwellstat.plans.stages import feature_rows
 
@@ -77,6 +79,17 @@ def subgroup_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return P.subgroup_bootstrap(feature_rows(spark, folder))
 
 
+def dwelling_policy_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Period effects of the three outcomes within the same dwelling."""
+    effects = absorbed.group_policy_effects(feature_rows(spark, folder, [DWELLING]), DWELLING)
+    return effects.withColumnRenamed("n_groups", "n_dwellings")
+
+
+def rental_standard_did(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes since 2017 in the gap between privately rented and owned homes, for gas and other homes."""
+    return absorbed.tenure_gap_changes(feature_rows(spark, folder))
+
+
 def compare_gas_effects(spark: SparkSession, folder: str) -> DataFrame:
     return P.compare_effects(P.subgroup_effects(feature_rows(spark, folder)))
 

@@ -37,6 +37,11 @@ def retrofit_potential(spark: SparkSession, folder: str) -> DataFrame:
     return dwellings.retrofit_potential(dwellings.standing_rows(_clean(spark, folder), LAST_YEAR, columns))
 
 
+def time_to_band_c(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of dwellings still below band C by days since they were first found there, per tenure."""
+    return dwellings.time_to_score(_clean(spark, folder))
+
+
 def certificate_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields each republished version of a certificate changed."""
     return windows.version_changes(tables.certificates(spark, folder), tables.archive_files(spark, folder))

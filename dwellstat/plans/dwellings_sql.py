@@ -36,6 +36,21 @@ SELECT CASE grouping(a) WHEN 1 THEN '(all)' ELSE a END AS LOCAL_AUTHORITY_LABEL,
        count(*) FILTER (WHERE now < 69 AND later >= 69) AS n_can_reach_c, avg(gap) AS mean_gap
 FROM named GROUP BY CUBE (a, p, b) HAVING count(*) > 0"""
 
+TIME_TO_BAND_C_SQL = WITH_DWELLING + """,
+usable AS (SELECT BUILDING_REFERENCE_NUMBER AS b, CAST(LODGEMENT_DATE AS DATE) AS d, CURRENT_ENERGY_EFFICIENCY AS e, TENURE_STD AS t FROM clean
+           WHERE BUILDING_REFERENCE_NUMBER IS NOT NULL AND LODGEMENT_DATE IS NOT NULL AND CURRENT_ENERGY_EFFICIENCY BETWEEN 1 AND 100),
+entries AS (SELECT b, min(d) AS entry FROM usable WHERE e < 69 GROUP BY b),
+spells AS (SELECT b, entry, (SELECT min(t) FROM usable u WHERE u.b = n.b AND u.d = entry AND e < 69) AS t,
+                  (SELECT min(d) FROM usable u WHERE u.b = n.b AND u.d > entry AND e >= 69) AS up, (SELECT max(d) FROM usable u WHERE u.b = n.b) AS last
+           FROM entries n),
+lengths AS (SELECT t, CAST(COALESCE(up, last) - entry AS INTEGER) AS days, up IS NOT NULL AS up FROM spells
+            UNION ALL SELECT '(all)', CAST(COALESCE(up, last) - entry AS INTEGER), up IS NOT NULL FROM spells),
+steps AS (SELECT t, days, count(*) AS n_upgraded FROM lengths WHERE up GROUP BY ALL),
+risks AS (SELECT s.t, s.days, count(*) AS n_at_risk, any_value(n_upgraded) AS n_upgraded FROM steps s JOIN lengths l ON l.t = s.t AND l.days >= s.days GROUP BY ALL)
+SELECT r.t AS TENURE_STD, r.days, any_value(r.n_at_risk) AS n_at_risk, any_value(r.n_upgraded) AS n_upgraded,
+       product(1 - q.n_upgraded / q.n_at_risk) AS below_share
+FROM risks r JOIN risks q ON q.t = r.t AND q.days <= r.days GROUP BY r.t, r.days"""
+
 CERTIFICATE_CORRECTIONS_SQL = """
 WITH versions AS (SELECT c.*, a.published_at AS __p FROM certificates c LEFT JOIN archive_files a ON a.file_name = c.SOURCE_ARCHIVE
                   QUALIFY row_number() OVER (PARTITION BY LMK_KEY, SOURCE_ARCHIVE) = 1),

@@ -30,11 +30,16 @@ def newest(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"no finished version of {name} under {home}")
 
 
+def new_version(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a new version of a table, later than all before; nothing is written yet."""
+    return os.path.join(_home(spark, folder, name), f"{time.time_ns():020d}")
+
+
 def written(df: DataFrame, folder: str, name: str, form: str = "parquet", kind: str | None = None,
             one_file: bool = False, **options) -> str:
     """Write a new version of a table and return its path; `kind` also registers its files under that name."""
     spark = df.sparkSession
-    path = os.path.join(_home(spark, folder, name), f"{time.time_ns():020d}")
+    path = new_version(spark, folder, name)
     (df.coalesce(1) if one_file else df).write.format(form).options(**({"header": True} if form == "csv" else {}), **options).save(path)
     if kind:
         records = registry.checksum_records(spark, path, kind, {kind: name})
@@ -56,6 +61,6 @@ def kept(df: DataFrame, folder: str, name: str, form: str, kind: str | None = No
 
 def published_sides(df: DataFrame, folder: str, name: str, side: str = "split") -> DataFrame:
     """Write a tagged table with a folder for each side, such as training and test rows, and read it back."""
-    path = os.path.join(_home(df.sparkSession, folder, name), f"{time.time_ns():020d}")
+    path = new_version(df.sparkSession, folder, name)
     df.write.partitionBy(side).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from dwellstat import preset
 from dwellstat.functions import recode as R
-from dwellstat.operators import filters, quality, summaries, windows
+from dwellstat.operators import changes, filters, mergers, quality, summaries, windows
 from dwellstat.plans import outputs
 from dwellstat.plans.stages import clean_rows, core_rows, feature_rows, selected_archives
-from dwellstat.sources import archives, tables
+from dwellstat.sources import archives, files, tables
 
 
 def select_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,24 @@ def clean_certificates(spark: SparkSession, folder: str) -> DataFrame:
     return clean
 
 
+def export_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table published as gzip-compressed CSV parts for other tools, and every row read back from them."""
+    clean = clean_rows(spark, folder)
+    path = outputs.new_version(spark, folder, "clean_csv")
+    files.write_csv_parts(clean, path)
+    return files.read_csv_parts(spark, path, clean.schema)
+
+
+def merged_authority_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Certificates, mean scores and share below band C per year for today's authorities, predecessors included."""
+    return mergers.merged_panel(core_rows(spark, folder), tables.authorities(spark, folder))
+
+
+def efficiency_change_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes in mean efficiency between policy periods, split into better scores of comparable homes and another mix."""
+    return changes.change_decomposition(feature_rows(spark, folder))
+
+
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Feature table: imputed, flagged and enriched clean rows, written as Parquet partitioned by YEAR.
 

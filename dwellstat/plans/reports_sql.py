@@ -459,3 +459,46 @@ WHERE starts_with(a.file_name, 'domestic-') AND ends_with(a.file_name, '.zip')
       (SELECT la_code FROM authorities WHERE region = '""" + preset.STUDY_REGION + """')
   AND a.file_name NOT IN (SELECT DISTINCT SOURCE_ARCHIVE FROM certificates WHERE SOURCE_ARCHIVE IS NOT NULL)
 ORDER BY file_name"""
+
+EXPORT_CSV_PARTS_SQL = CLEAN_ROWS_CTE + """
+SELECT * REPLACE (""" + ", ".join(f"NULLIF({c}, '') AS {c}" for c in preset.CLEAN_SOURCE_COLUMNS if dict(preset.CORE_COLUMNS)[c] == "string" and c != "LODGEMENT_DATE") + """)
+FROM clean"""
+
+MERGED_AUTHORITY_PANEL_SQL = CORE_ROWS_CTE.replace("WITH", "WITH RECURSIVE", 1) + f""",
+steps AS (
+  SELECT la_code AS code, la_code AS now, 0 AS n FROM authorities
+  UNION ALL
+  SELECT s.code, b.la_code, s.n + 1 FROM steps s JOIN authorities a ON a.la_code = s.now JOIN authorities b ON b.la_code = a.successor_code WHERE s.n < 50
+),
+today AS (
+  SELECT s.code, a.la_code, a.la_label FROM steps s JOIN authorities a ON a.la_code = s.now
+  WHERE a.region = '{preset.STUDY_REGION}' AND (a.successor_code IS NULL OR a.successor_code NOT IN (SELECT la_code FROM authorities))
+)
+SELECT t.la_code, CAST(year(try_strptime(LODGEMENT_DATE, '%Y-%m-%d')) AS INTEGER) AS YEAR, t.la_label, count(*) AS n,
+       count(*) FILTER (WHERE LOCAL_AUTHORITY <> t.la_code) AS n_predecessor, avg(CURRENT_ENERGY_EFFICIENCY) AS mean_epc,
+       avg(CO2_EMISSIONS_CURRENT) AS mean_co2, avg(CAST(CURRENT_ENERGY_EFFICIENCY < {preset.BELOW_C_THRESHOLD} AS DOUBLE)) AS below_c_share
+FROM core JOIN today t ON t.code = LOCAL_AUTHORITY
+WHERE regexp_full_match(LODGEMENT_DATE, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(LODGEMENT_DATE, '%Y-%m-%d') IS NOT NULL
+  AND POTENTIAL_ENERGY_EFFICIENCY >= CURRENT_ENERGY_EFFICIENCY AND TOTAL_FLOOR_AREA BETWEEN 20 AND 1000 AND CO2_EMISSIONS_CURRENT BETWEEN 0 AND 30
+  AND CURRENT_ENERGY_EFFICIENCY BETWEEN 1 AND 100 AND POTENTIAL_ENERGY_EFFICIENCY BETWEEN 1 AND 100
+GROUP BY ALL"""
+
+EFFICIENCY_CHANGE_DECOMPOSITION_SQL = FEATURE_ROWS_CTE + f""",
+scored AS (SELECT LOCAL_AUTHORITY_LABEL AS g, {_PERIOD_RANK} AS p, POLICY_PERIOD AS period, CURRENT_ENERGY_EFFICIENCY AS e,
+                  concat_ws('|', COALESCE(PROPERTY_TYPE, '-'), COALESCE(AGE_BAND_STD, '-'), COALESCE(TENURE_STD, '-'), COALESCE(MAIN_FUEL_STD, '-')) AS kind
+           FROM features WHERE POLICY_PERIOD IS NOT NULL),
+everyone AS (SELECT * FROM scored UNION ALL SELECT '(all)', p, period, e, kind FROM scored),
+whole AS (SELECT g, p, period, count(*) AS n, avg(e) AS mean FROM everyone GROUP BY ALL),
+pairs AS (SELECT b.g, a.p AS p0, b.p AS p1, a.period AS from_period, b.period AS to_period, a.n AS n_from, b.n AS n_to, a.mean AS mean0, b.mean AS mean1
+          FROM whole b JOIN whole a ON a.g = b.g AND a.p = (SELECT max(p) FROM whole w WHERE w.g = b.g AND w.p < b.p)),
+kinds AS (SELECT g, p, kind, count(*) AS n, avg(e) AS m FROM everyone GROUP BY ALL),
+sides AS (SELECT q.*, k.kind, (SELECT n / q.n_from FROM kinds a WHERE a.g = q.g AND a.p = q.p0 AND a.kind = k.kind) AS s0,
+                 (SELECT m FROM kinds a WHERE a.g = q.g AND a.p = q.p0 AND a.kind = k.kind) AS m0,
+                 (SELECT n / q.n_to FROM kinds a WHERE a.g = q.g AND a.p = q.p1 AND a.kind = k.kind) AS s1,
+                 (SELECT m FROM kinds a WHERE a.g = q.g AND a.p = q.p1 AND a.kind = k.kind) AS m1
+          FROM pairs q JOIN (SELECT DISTINCT g, kind FROM kinds) k ON k.g = q.g)
+SELECT g AS LOCAL_AUTHORITY_LABEL, from_period, to_period, n_from, n_to, mean1 - mean0 AS change,
+       COALESCE(sum((s0 + s1) / 2 * (m1 - m0)), 0) AS within,
+       COALESCE(sum((s1 - s0) * ((m0 + m1) / 2 - (mean0 + mean1) / 2)), 0) AS mix,
+       COALESCE(sum(s1 * (m1 - (mean0 + mean1) / 2)) FILTER (WHERE s0 IS NULL), 0) - COALESCE(sum(s0 * (m0 - (mean0 + mean1) / 2)) FILTER (WHERE s1 IS NULL), 0) AS unmatched
+FROM sides GROUP BY g, from_period, to_period, n_from, n_to, mean0, mean1"""

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellstat import preset
 from dwellstat.sources import extracts
@@ -50,6 +51,28 @@ def scan_csv_parts(spark: SparkSession, pattern: str, tolerate_bad: bool = True)
             .csv(pattern))
 
 
+# One dialect for both directions: RFC 4180 quoting, nothing trimmed, an empty field for null, UTC instants to the microsecond.
+EXCHANGE_CSV = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "lineSep": "\n", "encoding": "UTF-8", "timeZone": "UTC",
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+ROWS_PER_PART = 1_000_000
+
+
+def write_csv_parts(df: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
+    """Gzip-compressed CSV parts that any tool can read, each with a header and at most `rows_per_part` rows.
+
+    A reader takes a compressed part as a whole, so the bound on rows is what keeps later reads parallel.
+    """
+    df.write.options(**EXCHANGE_CSV, compression="gzip", maxRecordsPerFile=rows_per_part).csv(path)
+
+
+def read_csv_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `write_csv_parts` wrote, with the same values and types; only empty text comes back as null.
+
+    A damaged part or another header is an error.
+    """
+    return spark.read.options(**EXCHANGE_CSV, multiLine=True, mode="FAILFAST", enforceSchema=False).schema(schema).csv(path)
+
+
 def scan_parquet_parts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 

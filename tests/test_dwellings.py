@@ -15,6 +15,7 @@ CASES = [
     (J.dwelling_stock_by_year, DS.DWELLING_STOCK_BY_YEAR_SQL),
     (J.retrofit_potential, DS.RETROFIT_POTENTIAL_SQL),
     (J.certificate_corrections, DS.CERTIFICATE_CORRECTIONS_SQL),
+    (J.time_to_band_c, DS.TIME_TO_BAND_C_SQL),
 ]
 
 

@@ -1,6 +1,8 @@
 """File sources and sinks on files written by the test (made-up certificate rows)."""
 
 import csv
+import datetime as dt
+import gzip
 import os
 import zipfile
 
@@ -83,3 +85,29 @@ def test_filters_and_lookups(spark):
     assert out == {"a": "Alpha", "b": None, None: None}
     both = lookups.append_rows(df.select("k"), df.select("x"))
     assert both.count() == 6 and both.columns == ["k", "x"]
+
+
+def test_exchange_csv_keeps_hard_values(spark, scratch):
+    """Text that CSV dialects disagree about, all made up for the test."""
+    texts = ["plain", " padded ", "  ", "007", "a,b", 'say "hi"', '"', '""', "back\\slash", "ends in \\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn",
+             "NULL", "NO DATA!", "null", "#note", "Žluťoučký 🏠", " ", "tab\t", "'", "NaN", None]
+    at = dt.datetime(2024, 2, 29, 12, 30, 1, 123456)
+    rows = [(t, f"x{i}", 0.1 + i, i % 2 == 0 if t else None, at if i % 3 else None, i) for i, t in enumerate(texts)]
+    schema = "text string, other string, number double, flag boolean, at timestamp, n int"
+    df = spark.createDataFrame(rows * 2, schema).repartition(3)
+    path = os.path.join(scratch, "parts")
+    files.write_csv_parts(df, path, rows_per_part=9)
+    parts = [f for f in os.listdir(path) if f.endswith(".csv.gz")]
+    assert len(parts) >= 6
+    back = files.read_csv_parts(spark, path, df.schema)
+    assert back.schema == df.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    with gzip.open(os.path.join(path, parts[0]), "rt", encoding="utf-8", newline="") as f:
+        plain = list(csv.reader(f))
+    assert plain[0] == df.columns and all(len(r) == len(df.columns) for r in plain)
+
+
+def test_exchange_csv_of_no_rows(spark, scratch):
+    df = spark.createDataFrame([], "a string, b double")
+    files.write_csv_parts(df, os.path.join(scratch, "none"))
+    assert files.read_csv_parts(spark, os.path.join(scratch, "none"), df.schema).count() == 0
