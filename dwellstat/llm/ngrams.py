@@ -142,16 +142,20 @@ def sorted_counts(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]
             for part, rows in pdf.groupby("part")}
 
 
+def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and 3 or more, given how many runs have counts of 1 to 4 (1 at least)."""
+    rate = ones / (ones + 2 * twos)
+    return np.clip([0, 1 - 2 * rate * twos / ones, 2 - 3 * rate * threes / twos, 3 - 4 * rate * fours / threes],
+                   [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
+
+
 def discounted(runs: np.ndarray, counts: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """(what each context leaves to the order below, what each counted run keeps), as chances.
 
     There are three discounts, for runs seen once, twice and more often, estimated from the counts of counts.
     """
     contexts = SYMBOLS ** (order - 1)
-    ones, twos, threes, fours = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    rate = ones / (ones + 2 * twos)
-    discount = np.clip([0, 1 - 2 * rate * twos / ones, 2 - 3 * rate * threes / twos, 3 - 4 * rate * fours / threes],
-                       [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])[np.minimum(counts, 3)]
+    discount = discounts(*(max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4)))[np.minimum(counts, 3)]
     context = runs // SYMBOLS
     total = np.bincount(context, counts, contexts)
     spare = np.where(total > 0, np.bincount(context, discount, contexts) / np.maximum(total, 1), 1)

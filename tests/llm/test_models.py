@@ -1,12 +1,16 @@
 """Perplexity bands, toxicity and quality scores on invented texts."""
 
+import math
 import random
+import re
+from collections import Counter
 from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from dwellstat.llm import ngrams, perplexity, quality, toxicity, word_stats
+from dwellstat.llm import ngrams, perplexity, quality, toxicity, word_model, word_stats
 from dwellstat.llm.tables import read
 
 DOCS = "doc_id long, text string, lang string, n_words string"
@@ -95,7 +99,30 @@ def test_bands_reject_most_poor_texts_and_keep_the_good(spark, big_dir):
     docs, labels = read(spark, big_dir, "documents"), read(spark, big_dir, "labels")
     out = perplexity.quality_verdicts(docs).where("not base_failed").join(labels, "doc_id").toPandas()
     kept = out.groupby("quality")["kept"].mean()
-    assert kept[0] < 0.3 and kept[1] > 0.99
+    assert kept[0] < 0.15 and kept[1] > 0.99
+
+
+def test_word_perplexity_matches_a_plain_model(spark):
+    """Also with hardly any word counted as frequent, with repeated rows, missing ids and one very long text."""
+    rng = random.Random(3)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}é" for i in range(300)]
+    texts = [" ".join(rng.choices(words, range(300, 0, -1), k=rng.randrange(1, 90))) + ", 12" for _ in range(80)]
+    texts += [texts[0]] * 5 + [None, "", "123 456", " ".join(rng.choices(words[:40], k=100_000))]
+    rows = [(i if i % 9 else None, t, "en", "x") for i, t in enumerate(texts)]
+    split = [re.findall(r"[^\W\d_]+", t or "") for t in texts]
+    n = Counter(w for s in split for w in s)
+    total, seen = sum(n.values()), [max(sum(c == k for c in n.values()), 1) for k in (1, 2, 3, 4)]
+    discount = lambda c: ngrams.discounts(*seen)[min(c, 3)]
+    spare = max(sum(map(discount, n.values())), 1) / total / len(n)
+    expected = [-sum(math.log((n[w] - discount(n[w])) / total + spare) for w in s) / max(len(s), 1) for s in split]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert sorted(r["word_log_perplexity"] for r in perplexity.quality_verdicts(docs).collect()) == pytest.approx(sorted(expected))
+    model = word_model.count_words(docs, max_frequent=50)
+    assert 0 < len(model.words) <= 50 and len(model.words) + model.rare.count() == len(n)
+    means = word_model.rare_part(docs.select(F.monotonically_increasing_id().alias("row"), "text"), model, spark.sparkContext.broadcast((model.words, model.logs))).toPandas()["rare_log"]
+    rare = set(word_model.hashes(w.encode() for w in n)) - set(model.words)
+    kept = [[w for w in s if word_model.hashes([w.encode()])[0] in rare] for s in split]
+    assert sorted(means) == pytest.approx(sorted(sum(math.log((n[w] - discount(n[w])) / total + spare) for w in s) / len(s) for s in kept if s))
 
 
 @pytest.mark.parametrize("scores,label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
