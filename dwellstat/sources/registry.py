@@ -2,7 +2,8 @@
 
 Registering hashes every data file of an output folder in Spark (one task
 per file via the `binaryFile` source, SHA-256 computed by `sha2`) and
-appends one JSON line per file. Reading parses each line against a fixed
+appends one JSON line per file. Files too large for one row are hashed as
+streams, in blocks. Reading parses each line against a fixed
 schema; lines that do not parse go to a quarantine output with their line
 number instead of being dropped silently.
 """
@@ -26,6 +27,8 @@ RECORD_SCHEMA = T.StructType([
 
 # Data files are everything except hidden files, marker files and checksum side files.
 HIDDEN_FILE = r"(^|/)[._][^/]*$|\.crc$"
+# Largest file that a task takes whole; Spark's own limit for a row is 2 GB.
+MAX_ROW_BYTES = 1 << 30
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
@@ -70,17 +73,35 @@ def latest_per_path(records: DataFrame) -> DataFrame:
             .orderBy("path"))
 
 
-def checksum_records(spark: SparkSession, folder: str, kind: str, metadata: dict,
-                     compute_hash: bool = True, when: dt.datetime | None = None) -> DataFrame:
-    """One registry record per data file under `folder` (hidden and marker files excluded)."""
+def streamed_sha256(spark: SparkSession, path: str) -> str:
+    """The SHA-256 of a file of any size on any storage Spark reads, a block at a time in bounded memory."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+    finally:
+        stream.close()
+
+
+def checksum_records(spark: SparkSession, folder: str, kind: str, metadata: dict, compute_hash: bool = True,
+                     when: dt.datetime | None = None, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
+    """One registry record per data file under `folder` (hidden and marker files excluded).
+
+    Tasks hash the files in parallel, each held as a row; the few above `max_row_bytes` are streamed one by one.
+    """
     stamp = (when or dt.datetime.now(dt.timezone.utc)).isoformat()
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
              .where(~F.col("path").rlike(HIDDEN_FILE)))
-    sha = F.sha2(F.col("content"), 256) if compute_hash else F.lit(None).cast("string")
+    hashed = files.select("path", F.lit(None).cast("string").alias("sha256"))
+    if compute_hash:
+        large = [(r["path"], streamed_sha256(spark, r["path"])) for r in files.where(F.col("length") > max_row_bytes).select("path").collect()]
+        hashed = files.where(F.col("length") <= max_row_bytes).select("path", F.sha2("content", 256).alias("sha256"))
+        if large:
+            hashed = hashed.unionAll(spark.createDataFrame(large, "path string, sha256 string"))
     meta = F.create_map(*[F.lit(x) for kv in metadata.items() for x in kv]) if metadata else \
         F.create_map().cast("map<string,string>")
-    return files.select(F.lit(stamp).alias("timestamp_utc"), F.lit(kind).alias("kind"),
-                        F.col("path"), sha.alias("sha256"), meta.alias("metadata"))
+    return hashed.select(F.lit(stamp).alias("timestamp_utc"), F.lit(kind).alias("kind"), "path", "sha256", meta.alias("metadata"))
 
 
 def append_records(records: DataFrame, registry_dir: str) -> None:

@@ -34,3 +34,17 @@ def test_checksums_match_files(spark, scratch):
     for r in rows:
         path = r["path"].replace("file:", "")
         assert r["sha256"] == hashlib.sha256(open(path, "rb").read()).hexdigest()
+    streamed = registry.checksum_records(spark, out, "dataset", {}, max_row_bytes=0).collect()
+    assert {(r["path"], r["sha256"]) for r in streamed} == {(r["path"], r["sha256"]) for r in rows}
+
+
+def test_checksum_of_a_file_above_the_row_limit(spark, scratch):
+    import hashlib
+    import os
+    path = os.path.join(scratch, "large.bin")
+    with open(path, "wb") as f:  # 3 GB of zeros that take no room on the disk
+        f.truncate(3 << 30)
+    digest = hashlib.sha256()
+    for _ in range(3 << 6):
+        digest.update(bytes(1 << 24))
+    assert [r["sha256"] for r in registry.checksum_records(spark, scratch, "dataset", {}).collect()] == [digest.hexdigest()]
