@@ -7,6 +7,7 @@ records name the record they continue, their number, and, in the last one, the t
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,7 +24,10 @@ GAP = "\r\n\r\n"
 MIN_REVISIT_BYTES = 100
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
-RECORDS_PER_FILE = 5_000
+FILE_BYTES = 64 << 20
+# No record holds more than a segment, so this also bounds the bytes of a file, which readers take whole.
+RECORDS_PER_FILE = FILE_BYTES // SEGMENT_BYTES
+HTTP_RESPONSE = {"Content-Type": "application/http; msgtype=response"}
 
 
 def cut(data: bytes, size: int) -> Iterator[bytes]:
@@ -60,37 +64,38 @@ def payload_of(message: bytes) -> bytes:
         at = line + 2 + size + 2
 
 
-def records_of(key, url, payload: bytes, digest: str, refers_to) -> Iterator[str]:
-    """The records of one page, without the gap that ends each of them."""
+def records_of(key, url, payload: bytes, digest: str, refers_to, date: str) -> Iterator[str]:
+    """The records of one page, without the gap that ends each of them; `date` is a UTC time like 2024-05-01T12:00:00Z."""
     name = lambda: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key} {url} {digest}')}>"
     about = {"WARC-Target-URI": quote(str(url), safe=":/?#[]@!$&'()*+,;=%~") if url is not None else "",
              "WARC-Payload-Digest": f"sha256:{digest}", "X-Page-Key": quote(str(key)) if key is not None else ""}
 
     def record(kind: str, identifier: str, fields: dict, block: bytes) -> str:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": identifier, **fields, "Content-Length": len(block)}
+        fields = {"WARC-Type": kind, "WARC-Record-ID": identifier, "WARC-Date": date, **fields, "Content-Length": len(block)}
         return "WARC/1.1\r\n" + "\r\n".join(f"{k}: {v}" for k, v in fields.items()) + GAP + block.decode("utf-8")
 
     if refers_to is not None:
         about |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", "X-Refers-To-Key": quote(str(refers_to))}
-        yield record("revisit", name(), about, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
+        yield record("revisit", name(), about | HTTP_RESPONSE, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
         return
     message = http_message(payload)
     parts = list(cut(message, SEGMENT_BYTES))
     if len(parts) == 1:
-        yield record("response", name(), about, message)
+        yield record("response", name(), about | HTTP_RESPONSE, message)
         return
     for number, part in enumerate(parts, 1):
         fields = {"WARC-Segment-Number": number}
         if number == len(parts):
             fields["WARC-Segment-Total-Length"] = len(message)
         if number == 1:
-            yield record("response", name(), about | fields, part)
+            yield record("response", name(), about | HTTP_RESPONSE | fields, part)
         else:
             yield record("continuation", f"<urn:uuid:{uuid.uuid4()}>", {"WARC-Segment-Origin-ID": name(), **fields}, part)
 
 
-def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one record for each row of `pages` to gzip-compressed archives in `folder`.
+def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
+                   date: dt.datetime | None = None) -> None:
+    """Write one record for each row of `pages` to gzip-compressed archives in `folder`, dated `date` (default: now).
 
     Of rows with equal payloads of at least 100 bytes, the smallest key stores it and the others refer to
     it. Missing html counts as empty.
@@ -100,11 +105,12 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     sizes = rows.where(F.length("payload") >= MIN_REVISIT_BYTES).select("key", "digest")
     shared = sizes.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     told = rows.join(sent_if_small(shared), "digest", "left")
+    stamp = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
         for pdf in batches:
             yield pd.DataFrame({"value": [r for k, u, p, d, f in zip(pdf["key"], pdf["url"], pdf["payload"], pdf["digest"], pdf["first"])
-                                          for r in records_of(k, u, p, d, f)]}, dtype=str)
+                                          for r in records_of(k, u, p, d, f, stamp)]}, dtype=str)
 
     refers = F.when(F.col("first") != F.col("key"), F.col("first")).cast("string")
     (told.select(F.col("key").cast("string"), "url", "payload", "digest", refers.alias("first")).mapInPandas(write, "value string")

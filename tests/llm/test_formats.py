@@ -1,5 +1,6 @@
 """Round trips of chat text, archives, token ids and shards, and the text of pages. All content is made up."""
 
+import gzip
 import os
 import random
 import time
@@ -46,11 +47,24 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
 
 
 def test_broken_segments_are_reported():
-    parts = list(warc.records_of(1, "u", b"x" * 200_000, "d", None))
+    parts = list(warc.records_of(1, "u", b"x" * 200_000, "d", None, "2024-05-01T12:00:00Z"))
     assert len(parts) > 2 and "WARC-Segment-Total-Length" in parts[-1]
     data = (warc.GAP.join([*parts, ""])).encode()
     fields = [f for f, _ in warc.parse(zlib.compress(data, wbits=31) + zlib.compress(data, wbits=31))]
     assert [f.get("WARC-Segment-Number") for f in fields] == [str(n + 1) for n in range(len(parts))] * 2
+    assert all({"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= f.keys() for f in fields)
+
+
+def test_archive_files_are_bounded(spark, scratch):
+    """Records carry the fields that every reader expects, and no file holds more than its share of them."""
+    rows = [(i, "u", f"<p>page {i}</p>" * (9000 if i % 500 == 0 else 2)) for i in range(2500)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/w")
+    files = [gzip.decompress(open(f"{scratch}/w/{f}", "rb").read()) for f in os.listdir(f"{scratch}/w") if f.endswith(".gz")]
+    records = [[f for f, _ in warc.parse(data)] for data in files]
+    assert sum(map(len, records)) > 2500 and max(map(len, records)) <= warc.RECORDS_PER_FILE
+    assert max(map(len, files)) <= warc.FILE_BYTES + 1000 * warc.RECORDS_PER_FILE
+    assert all(f["Content-Type"] == "application/http; msgtype=response" for some in records for f in some if f["WARC-Type"] != "continuation")
+    assert {r["key"] for r in warc.read_archives(spark, f"{scratch}/w").where("complete").select("key").collect()} == {str(i) for i in range(2500)}
 
 
 def test_token_ids_equal_the_reference_tokenizer(spark):
