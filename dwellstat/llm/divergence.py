@@ -139,9 +139,9 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     table gives no rows. A language without kept words has pairs of distance 0.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    of_word = Window.partitionBy("lang", "word")  # one shuffle by word serves the counts and these sums
+    of_word = Window.partitionBy("word", "lang")  # one shuffle by word serves the counts and these sums; words first, as they tell rows apart soonest in a sort
     kept = _written(texts.mapInPandas(_count_words, "lang string, source string, word string, n long, docs long")
-                    .repartition("lang", "word").groupBy("lang", "word", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                    .repartition("word", "lang").groupBy("word", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
                     .select("lang", "source", "word", "n", F.sum("docs").over(of_word).alias("docs"), F.sum("n").over(of_word).alias("all_n"),
                             (F.min("source").over(of_word) == F.col("source")).alias("first"))
                     .where((F.col("docs") >= min_docs) | (F.col("word") == "")).drop("docs"), "word-counts")
