@@ -160,25 +160,6 @@ def pooled_fit(mt: MomentTable, x_idx: Sequence[int], y_idx: int) -> Fit:
                len(kept), np.linalg.inv(a), kept)
 
 
-def pooled_cluster_cov(fit: Fit, mt: MomentTable, x_idx: Sequence[int], y_idx: int) -> np.ndarray:
-    """Cluster-robust covariance of a pooled fit from per-group raw moments (groups = clusters)."""
-    s_raw, m_raw = _unshift(mt)
-    x_idx = list(x_idx)
-    gcount = len(mt.groups)
-    width = len(x_idx) + 1
-    xtx_g = np.zeros((gcount, width, width))
-    xtx_g[:, 0, 0] = mt.n
-    xtx_g[:, 0, 1:] = s_raw[:, x_idx]
-    xtx_g[:, 1:, 0] = s_raw[:, x_idx]
-    xtx_g[:, 1:, 1:] = m_raw[:, x_idx][:, :, x_idx]
-    xty_g = np.concatenate([s_raw[:, [y_idx]], m_raw[:, x_idx, y_idx]], axis=1)
-    kk = fit.kept
-    u = xty_g[:, kk] - np.einsum("gij,j->gi", xtx_g[:, kk][:, :, kk], fit.beta)
-    meat = u.T @ u
-    c = _factor("cluster", fit.n, fit.k, gcount)
-    return c * fit.bread @ meat @ fit.bread
-
-
 def _row_meat_fn(encode, x_idx: list[int], kept: list[int], y_col: int, beta: np.ndarray,
                  mode: str, bread: np.ndarray | None, group_means: dict | None, intercept: bool):
     def run(batches):

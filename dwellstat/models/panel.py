@@ -215,11 +215,9 @@ def pooled_rows(features: DataFrame) -> DataFrame:
     return features.na.drop(subset=POOLED_REQUIRED)
 
 
-def pooled_design(rows: DataFrame, with_groups: bool = False) -> Design:
+def pooled_design(rows: DataFrame) -> Design:
     terms = [period_term(rows)] + [categorical(rows, c) for c in preset.POOLED_CATEGORICALS]
     terms += [Term(c) for c in preset.POOLED_NUMERICS]
-    if with_groups:
-        terms.append(categorical(rows, preset.POOLED_GROUP))
     return Design(terms, ["CURRENT_ENERGY_EFFICIENCY"])
 
 
@@ -237,11 +235,9 @@ def ols_hc3_fit(features: DataFrame):
     return rows, design, fit, mt, sse
 
 
-def _term_rows(fit: L.Fit, skip_prefix: str | None = None) -> list[tuple]:
+def _term_rows(fit: L.Fit) -> list[tuple]:
     out = []
     for r in L.inference_rows(fit, None, Z95):
-        if skip_prefix and r["term"].startswith(skip_prefix):
-            continue
         out.append((r["term"], r["coef"], r["se"], r["stat"], r["p"], r["lower_95"], r["upper_95"]))
     return out
 
@@ -257,14 +253,24 @@ def ols_hc3(features: DataFrame) -> DataFrame:
 
 
 def ols_clustered(features: DataFrame) -> DataFrame:
-    """Least squares with authority indicators and errors clustered by authority."""
+    """Least squares with one indicator per authority and errors clustered by authority.
+
+    The indicators are swept out, so their number does not matter. The intercept is that of the first authority in
+    text order. As residuals sum to zero within each authority, its error comes from the slopes alone.
+    """
     rows = pooled_rows(features)
-    design = pooled_design(rows, with_groups=True)
+    design = pooled_design(rows)
     mt = moment_table(rows, design, preset.POOLED_GROUP)
-    fit = L.pooled_fit(mt, range(design.k), design.k)
-    fit.cov = L.pooled_cluster_cov(fit, mt, range(design.k), design.k)
-    return features.sparkSession.createDataFrame(
-        _term_rows(fit, skip_prefix=preset.POOLED_GROUP + "="), TERM_SCHEMA)
+    if not mt.total_n:
+        return features.sparkSession.createDataFrame([], TERM_SCHEMA)
+    slopes, _ = L.within_fit(mt, range(design.k), design.k, "none")
+    groups, n, k = len(mt.groups), slopes.n, len(slopes.kept) + len(mt.groups)
+    first = mt.s[0] / mt.n[0] + mt.shift
+    level = np.vstack([-first[slopes.kept], np.eye(len(slopes.kept))])
+    beta = np.concatenate([[first[design.k] - first[slopes.kept] @ slopes.beta], slopes.beta])
+    factor = groups / (groups - 1) * (n - 1) / (n - k) if groups > 1 else float("nan")
+    fit = L.Fit(["Intercept", *slopes.names], beta, factor * level @ slopes.cov @ level.T, n, k, slopes.bread, slopes.kept)
+    return features.sparkSession.createDataFrame(_term_rows(fit), TERM_SCHEMA)
 
 
 def adjusted_predictions(features: DataFrame, profile: DataFrame) -> DataFrame:

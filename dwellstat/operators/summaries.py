@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellstat import preset
 from dwellstat.functions import recode as R
@@ -287,19 +288,26 @@ def share_within_group(features: DataFrame, group: str = "YEAR",
             .orderBy(group, value))
 
 
-def distinct_values(features: DataFrame) -> DataFrame:
-    """Distinct non-null values and null rows of every column, in table order."""
-    cols = features.columns
-    aggs = []
-    for c in cols:
-        aggs += [F.count_distinct(c).alias(f"d{cols.index(c)}"),
-                 F.count_if(F.col(c).isNull()).alias(f"z{cols.index(c)}")]
-    wide = features.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("bigint").alias("n_distinct"),
-                        F.col(f"z{i}").cast("bigint").alias("n_null"), F.lit(i).alias("__i"))
-               for i, c in enumerate(cols)]
-    return (wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-            .orderBy("__i").drop("__i"))
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A column as text that differs exactly where its values do."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    return (F.col(column) + 0.0 if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(column)).cast("string")
+
+
+def distinct_values(features: DataFrame, rounded: dict[str, int] = {"LOG_FLOOR_AREA": 9}) -> DataFrame:
+    """Distinct non-null values and null rows of every column, in table order.
+
+    `rounded` gives decimals for columns whose last bits depend on the machine. Rows are cut into (column, value)
+    pairs that combine within each task, so columns with few values are hardly shuffled.
+    """
+    values = features.withColumns({c: F.round(c, d) for c, d in rounded.items() if c in features.columns})
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(values, c).alias("value")) for i, c in enumerate(values.columns)])
+    found = (values.select(F.explode(pairs).alias("p")).groupBy("p.i", "p.value").agg(F.count("*").alias("n")).groupBy("i")
+             .agg(F.count("value").alias("n_distinct"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null")))
+    names = features.sparkSession.createDataFrame(list(enumerate(values.columns)), "i int, column string")
+    return names.join(found, "i", "left").na.fill(0).orderBy("i").select("column", "n_distinct", "n_null")
 
 
 def rating_mix_by_period(features: DataFrame) -> DataFrame:

@@ -176,10 +176,10 @@ FROM features WHERE YEAR IS NOT NULL AND MAIN_FUEL_STD IS NOT NULL GROUP BY 1, 2
 
 
 def _distinct_values_sql() -> str:
-    parts = [f"SELECT '{c}' AS \"column\", CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, "
-             f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, {i} AS i FROM features"
+    value = {"LOG_FLOOR_AREA": "round(LOG_FLOOR_AREA, 9)"}
+    parts = [f"SELECT {i} AS i, '{c}' AS \"column\", count(DISTINCT {value.get(c, c)}) AS n_distinct, count(*) - count({c}) AS n_null FROM features"
              for i, c in enumerate(FEATURE_COLUMNS)]
-    return F_ + "\nSELECT \"column\", n_distinct, n_null FROM (" + " UNION ALL ".join(parts) + ") ORDER BY i"
+    return F_ + ' SELECT "column", n_distinct, n_null FROM (' + " UNION ALL ".join(parts) + ") ORDER BY i"
 
 
 DISTINCT_VALUES_SQL = _distinct_values_sql()
