@@ -1,6 +1,6 @@
 """Shards ordered along a Hilbert curve over several metadata columns.
 
-Each column is cut into 16 ranges of about equal weight. A row's ranges are a cell of a cube, and the
+Each column is cut into up to 16 ranges of about equal weight, spread over its whole axis. A row's ranges are a cell of a cube, and the
 Hilbert curve visits all cells so that neighbours on the curve are neighbours in the cube. Rows sorted by
 curve position and cut into runs of equal length give shards that are narrow in every column at once, so a
 filter on any of the columns can skip most files by their minimum and maximum.
@@ -82,11 +82,13 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = SHARDS,
                        *[c.alias(n) for n, c in zip(numbers, _sortable(docs, dimensions))])
     cells = 1 << BITS
     shares = [k / cells for k in range(1, cells)]
-    edges = rows.agg(*[F.percentile_approx(n, shares, 1000).alias(n) for n in numbers]).first()
+    edges = rows.agg(*[F.percentile_approx(n, shares, 1000).alias(n) for n in numbers], *[F.max(n).alias(f"{n}_last") for n in numbers]).first()
     cell = F.lit(0)
     for n in numbers:
-        over = sum((F.when(F.col(n) > e, 1).otherwise(0) for e in sorted(set(edges[n] or []))), F.lit(0))
-        cell = cell * cells + over
+        between = sorted({e for e in edges[n] or [] if e < edges[f"{n}_last"]})
+        over = sum((F.when(F.col(n) > e, 1).otherwise(0) for e in between), F.lit(0))
+        # a column with few values would otherwise use only the start of its axis and hardly steer the curve
+        cell = cell * cells + F.floor(over * (cells - 1) / max(len(between), 1)).cast("int")
     curve = F.get(F.lit(hilbert_positions(len(dimensions))), cell)
     placed = rows.select("id", "size", "text_crc32", curve.alias("curve"), F.xxhash64(F.col("id").cast("string"), "text_crc32").alias("tie"))
     sorted_runs = saved(placed.repartitionByRange("curve", "tie").withColumn("run", F.spark_partition_id()))

@@ -116,6 +116,19 @@ def test_shards_are_even_and_gapless(spark, scratch):
     assert shards.hilbert_shards(docs.limit(0), ["n_chars", "lang"]).count() == 0
 
 
+def test_filters_skip_shards(spark, scratch):
+    """Written shards hold few languages and a narrow range of lengths each, so a filter on either skips most files."""
+    rng = random.Random(1)
+    rows = [(i, "x", rng.choice("abcd"), rng.randrange(1000)) for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    shards.write_shards(docs, shards.hilbert_shards(docs, ["n_chars", "lang"]), f"{scratch}/s")
+    kept = spark.read.parquet(f"{scratch}/s").toPandas()
+    assert sorted(kept["doc_id"]) == list(range(4800)) and kept["shard"].nunique() == 24
+    by_shard = kept.groupby("shard")
+    assert by_shard["lang"].nunique().mean() <= 2
+    assert (by_shard["n_chars"].max() - by_shard["n_chars"].min()).mean() < 500
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var a="<p>no</p>"</script></head><body><div class="site-header"><h1>Site</h1></div>
 <nav><ul><li><a href="/">Home</a></li><li><a href="/b">Other</a></li></ul></nav><div class="cookie-notice"><p>We use cookies, as all do.</p></div>
 {open}<h2>A headline</h2><p>First&nbsp;text &amp; more<br>of it, <b>bold</b>ly said here.<p>A second paragraph, which ends only with the article.{close}
