@@ -18,8 +18,8 @@ from dwellstat.learn import metrics as MX
 from dwellstat.learn import penalised
 from dwellstat.learn import shap as SH
 from dwellstat.learn.encoding import fit_encoder, fit_encoding
-from dwellstat.learn.cells import Cells, cells_of
-from dwellstat.learn.mlp import fit_mlp, fit_network, forward
+from dwellstat.learn.cells import Cells, boost, cells_of, grow_forest, grow_tree, with_predictions
+from dwellstat.learn.mlp import fit_mlp, fit_network, forward, network_values
 
 
 def rows(spark, n=1200, seed=5):
@@ -196,3 +196,40 @@ def test_rows_are_held_out_of_every_cell(spark):
     cells = cells_of(vectors, "features", "label", held=F.rand(3) < 0.1)
     share = [cells.n[cells.held & (cells.x[:, 0] == v)].sum() / cells.n[cells.x[:, 0] == v].sum() for v in (0, 1)]
     assert cells.n.sum() == 4000 and all(0.05 < s < 0.16 for s in share)
+
+
+def some_cells(n=3000):
+    rng = np.random.default_rng(4)
+    slots, z = np.eye(12, dtype=np.uint8)[rng.integers(0, 12, n)], rng.random(n)
+    edges = np.arange(1, 64) / 64
+    y, none = slots @ np.arange(12.0) + 3 * z + rng.normal(0, 1, n), np.zeros(n)
+    return Cells(slots, np.searchsorted(edges, z), np.ones(n), y, none, none, edges, None, z)
+
+
+def test_an_unpruned_tree_is_grown_by_levels_and_not_by_nodes(monkeypatch):
+    cells, calls, bincount = some_cells(), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: calls.append(1) or bincount(*a, **k))
+    tree, leaf = grow_tree(cells, cells.y, cells.n, 64)
+    assert len(tree["left"]) > 1000 > len(calls)
+    same = pd.DataFrame(cells.codes).groupby(list(range(13))).ngroup()
+    assert np.allclose(tree["value"][leaf], pd.Series(cells.y).groupby(same).transform("mean"))
+
+
+def test_stored_trees_score_rows_without_being_gathered(spark, scratch):
+    df, pdf = rows(spark, n=800)
+    enc = fit_encoding(df)
+    data = fit_encoder(enc, df).transform(df.union(df.limit(5))).cache()
+    cells = cells_of(data, "features", "CURRENT_ENERGY_EFFICIENCY")
+    grow_forest(spark, cells, f"{scratch}/forest", 25, 1)
+    model = boost(cells, 20, 3, 0.1)
+    model.save(spark, f"{scratch}/boosted")
+    scored = with_predictions(data, "features", {"f": f"{scratch}/forest", "b": f"{scratch}/boosted"}).toPandas()
+    assert len(scored) == 805 and spark.read.parquet(f"{scratch}/forest").count() == 25
+    assert np.allclose(scored.b, model.predict(np.stack([v.toArray() for v in scored.features])))
+    assert np.corrcoef(scored.f, scored.CURRENT_ENERGY_EFFICIENCY)[0, 1] > 0.8
+
+
+def test_a_network_scores_cells_a_few_at_a_time():
+    cells, rng = some_cells(), np.random.default_rng(0)
+    params = [rng.normal(size=s) for s in ((13, 8), 8, (8, 1), 1)]
+    assert np.allclose(network_values(params, cells, at_once=70), forward(params, cells.features()))
