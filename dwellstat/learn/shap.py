@@ -1,13 +1,14 @@
 """Exact tree-path attributions (path-dependent TreeSHAP) for Spark boosted-tree regressors.
 
-The trees are read from the saved model's node table (a small Parquet
-dataset: split feature, threshold or left categories, children, training
-count per node) and shipped to the tasks. For each tree, the Shapley values
-of the path-dependent conditional expectation are computed exactly by
-enumerating subsets of the features the tree uses (a depth-d tree uses at
-most 2^d - 1), vectorised over an Arrow batch of rows. Attributions of the
-trees are weighted and summed; together with the expected value they add up
-to the model's prediction.
+The trees come as node tables (split feature, threshold or left categories,
+children, training count per node) and are shipped to the tasks. A tree's
+path-dependent expectation is a sum over its leaves, and each leaf depends
+on the few features of its own path only: on which of them a row meets its
+conditions. So the Shapley values of a leaf are computed exactly once for each
+such combination and looked up for the rows. Attributions of the trees are
+weighted and summed; together with the expected value they add up to the
+model's prediction. Rows in the same cell of the encoded features have the
+same attributions, which are computed once for each cell.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellstat.learn.cells import cell_columns
+
 
 def read_trees(spark: SparkSession, model_path: str) -> list[dict]:
     """Node tables of a saved tree-ensemble model, one dict of arrays per tree."""
@@ -58,39 +61,43 @@ def _goes_left(t: dict, i: int, x: np.ndarray) -> np.ndarray:
     return v <= t["threshold"][i]
 
 
-def _expectation(t: dict, x: np.ndarray, subset: frozenset) -> np.ndarray:
-    def rec(i):
-        if t["left"][i] < 0:
-            return np.full(len(x), t["value"][i])
-        lft, rgt = t["left"][i], t["right"][i]
-        if t["feature"][i] in subset:
-            go = _goes_left(t, i, x)
-            return np.where(go, rec(lft), rec(rgt))
-        cl, cr = t["cover"][lft], t["cover"][rgt]
-        tot = cl + cr
-        if tot <= 0:
-            return 0.5 * (rec(lft) + rec(rgt))
-        return (cl * rec(lft) + cr * rec(rgt)) / tot
-    return rec(0)
+def _leaf_shap(ratios: list[float]) -> np.ndarray:
+    """Shapley values of a leaf of value 1: a row for each combination of met conditions (bit j: feature j).
+
+    A feature outside the known ones lets `ratios[j]` of the training rows through, a known one all or none.
+    """
+    m, r = len(ratios), np.array(ratios)
+    met = (np.arange(2 ** m)[:, None] >> np.arange(m)) & 1
+    phi = np.zeros((2 ** m, m))
+    for i in range(m):
+        others = [j for j in range(m) if j != i]
+        for size in range(m):
+            weight = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
+            for known in itertools.combinations(others, size):
+                rest = [j for j in others if j not in known]
+                phi[:, i] += weight * (met[:, i] - r[i]) * met[:, list(known)].prod(axis=1) * r[rest].prod()
+    return phi
 
 
 def tree_shap(t: dict, x: np.ndarray, width: int) -> tuple[np.ndarray, float]:
     """Exact Shapley values of one tree for every row of x, and the tree's expected value."""
-    used = sorted(set(int(f) for f in t["feature"] if f >= 0))
-    m = len(used)
-    phi = np.zeros((len(x), width))
-    values = {}
-    for r in range(m + 1):
-        for s in itertools.combinations(used, r):
-            values[frozenset(s)] = _expectation(t, x, frozenset(s))
-    base = float(values[frozenset()][0]) if len(x) else float(_expectation(t, np.zeros((1, width)), frozenset())[0])
-    for i in used:
-        others = [u for u in used if u != i]
-        for r in range(m):
-            wgt = math.factorial(r) * math.factorial(m - r - 1) / math.factorial(m)
-            for s in itertools.combinations(others, r):
-                fs = frozenset(s)
-                phi[:, i] += wgt * (values[fs | {i}] - values[fs])
+    phi, base = np.zeros((len(x), width)), 0.0
+    nodes = [(0, {}, {})]  # with the rows that meet each feature's conditions so far, and the share that passes them
+    while nodes:
+        i, met, ratios = nodes.pop()
+        if t["left"][i] >= 0:
+            f, go = int(t["feature"][i]), _goes_left(t, i, x)
+            total = t["cover"][t["left"][i]] + t["cover"][t["right"][i]]
+            for child, passes in ((t["left"][i], go), (t["right"][i], ~go)):
+                share = t["cover"][child] / total if total > 0 else 0.5
+                nodes.append((child, met | {f: met[f] & passes if f in met else passes}, ratios | {f: ratios.get(f, 1.0) * share}))
+            continue
+        base += float(t["value"][i]) * math.prod(ratios.values())
+        if met:
+            table = t["value"][i] * _leaf_shap(list(ratios.values()))
+            found = sum(rows.astype(int) << j for j, rows in enumerate(met.values()))
+            for j, f in enumerate(met):
+                phi[:, f] += table[found, j]
     return phi, base
 
 
@@ -106,23 +113,24 @@ def ensemble_shap(trees: list[dict], weights: list[float], x: np.ndarray, width:
 
 def shap_frame(rows: DataFrame, features: str, trees: list[dict], weights: list[float],
                keep: list[str]) -> DataFrame:
-    """Per row: the kept columns, the attributions (one per slot), the expected value and the sum."""
-    width = int(max([int(f) for t in trees for f in t["feature"]] + [0]) + 1)
+    """Per row: the kept columns, the attributions (one per slot), the expected value and the sum.
+
+    `features` is a vector of 0/1 slots and one number at its end, which the trees cut at their thresholds.
+    """
     probe = rows.select(F.size(vector_to_array(features)).alias("w")).first()
-    if probe is not None:
-        width = int(probe["w"])
+    width = int(probe["w"]) if probe is not None else int(max([int(f) for t in trees for f in t["feature"]] + [0]) + 1)
+    edges = np.unique(np.concatenate([t["threshold"][t["feature"] == width - 1] for t in trees]))
+    ends = np.append(edges, np.inf)
 
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["__x"].to_numpy()).astype(np.float64)
+            x = np.column_stack([np.stack(pdf["__slots"].to_numpy()), ends[pdf["__bin"]]]).astype(np.float64)
             phi, base = ensemble_shap(trees, weights, x, width)
-            out = pdf[keep].copy()
-            out["shap"] = list(phi)
-            out["expected_value"] = base
-            out["shap_sum"] = base + phi.sum(axis=1)
-            yield out
-    fields = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    schema = f"{fields}, shap array<double>, expected_value double, shap_sum double"
-    return rows.select(*keep, vector_to_array(features).alias("__x")).mapInPandas(run, schema)
+            yield pdf.assign(shap=list(phi), expected_value=base, shap_sum=base + phi.sum(axis=1))
+    keyed = rows.select(*keep, *[c.alias(n) for n, c in cell_columns(vector_to_array(features), edges).items()])
+    cells = keyed.select("__slots", "__bin").distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    schema = "__slots array<tinyint>, __bin int, shap array<double>, expected_value double, shap_sum double"
+    return (keyed.join(F.broadcast(cells.mapInPandas(run, schema)), ["__slots", "__bin"], "left")
+            .select(*keep, "shap", "expected_value", "shap_sum"))

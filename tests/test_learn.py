@@ -233,3 +233,24 @@ def test_a_network_scores_cells_a_few_at_a_time():
     cells, rng = some_cells(), np.random.default_rng(0)
     params = [rng.normal(size=s) for s in ((13, 8), 8, (8, 1), 1)]
     assert np.allclose(network_values(params, cells, at_once=70), forward(params, cells.features()))
+
+
+def test_shap_values_of_a_tree_match_orders_of_features():
+    tree, _ = grow_tree(some_cells(400), some_cells(400).y, np.ones(400), 3)
+    tree, x = tree | {"cats": [None] * len(tree["left"])}, some_cells(400).features()[:20]
+
+    def expected(i, row, known):
+        if tree["left"][i] < 0:
+            return tree["value"][i]
+        sides, f = (tree["left"][i], tree["right"][i]), tree["feature"][i]
+        if f in known:
+            return expected(sides[int(row[f] > tree["threshold"][i])], row, known)
+        return sum(tree["cover"][s] * expected(s, row, known) for s in sides) / tree["cover"][i]
+    phi, base = SH.tree_shap(tree, x, 13)
+    used = sorted(set(tree["feature"][tree["feature"] >= 0]))
+    orders = list(itertools.permutations(used))
+    for row, found in zip(x[:3], phi):
+        for f in used:
+            before = [o[:o.index(f)] for o in orders]
+            assert found[f] == pytest.approx(np.mean([expected(0, row, {*b, f}) - expected(0, row, b) for b in before]))
+    assert base == pytest.approx(expected(0, x[0], ()))
