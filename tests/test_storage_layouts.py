@@ -48,3 +48,10 @@ def test_boosted_trees_fit_the_same_on_cells_as_on_rows():
     one, two = C.boost(rows, 30, 3, 0.1), C.boost(grouped, 30, 3, 0.1)
     assert np.allclose(one.predict(x), two.predict(x)) and np.isclose(rows.rmse(one.predict(x)), grouped.rmse(two.predict(keys)))
     assert np.isclose(one.importances(4).sum(), 1) and one.importances(4)[2] < 0.01
+
+
+def test_a_partitioned_table_is_written_by_the_tasks_that_hold_its_rows(spark):
+    build = lambda: spark.range(0, 300, 1, 3).selectExpr("id", "id % 2 AS half")
+    table = workspace.materialized(spark, "halves", "of-300", build, ["half"])
+    assert table.groupBy("half").count().orderBy("half").collect() == [(0, 150), (1, 150)]
+    assert len(table.inputFiles()) == 6  # three tasks, two values; a shuffle would merge such small parts
