@@ -55,3 +55,14 @@ def test_a_partitioned_table_is_written_by_the_tasks_that_hold_its_rows(spark):
     table = workspace.materialized(spark, "halves", "of-300", build, ["half"])
     assert table.groupBy("half").count().orderBy("half").collect() == [(0, 150), (1, 150)]
     assert len(table.inputFiles()) == 6  # three tasks, two values; a shuffle would merge such small parts
+
+
+def test_a_partitioned_table_is_written_without_sorting_its_rows(spark):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def build():
+        seen.append(int(spark.conf.get(setting, "0")))
+        return spark.range(0, 300, 1, 1).selectExpr("id", "id % 2 AS half")
+    before = spark.conf.get(setting, None)
+    assert workspace.materialized(spark, "unsorted", "of-300", build, ["half"]).count() == 300
+    assert seen[0] >= 2 and spark.conf.get(setting, None) == before  # a file for each value stays open, so Spark plans no sort
