@@ -70,11 +70,17 @@ def latest_version(certificates: DataFrame, listing: DataFrame, key: str = "LMK_
 
     Archives missing from the listing rank below all listed ones; equal
     publication times go to the greater archive name.
+
+    A key has few versions, so combining them before the shuffle would sort all whole rows once more and save
+    little: rows are dealt by key first, and sorted once where they arrive.
     """
     cols = certificates.columns
-    versioned = _with_version(certificates, listing)
-    latest = _latest(versioned, key, _version_order())
-    return latest.select(*cols)
+    rest = [c for c in cols if c not in (key, "SOURCE_ARCHIVE")]
+    versioned = _with_version(certificates.where(F.col(key).isNotNull()).repartition(F.col(key)), listing)
+    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(_version_order())], F.struct(*rest).alias("__row"))
+    latest = versioned.groupBy(key).agg(F.max(packed).alias("__m"))
+    found = {key: F.col(key), "SOURCE_ARCHIVE": F.col("__m.__o2")}
+    return latest.select(*[(found[c] if c in found else F.col("__m.__row")[c]).alias(c) for c in cols])
 
 
 def merge_upsert(target: DataFrame, incoming: DataFrame, listing: DataFrame,

@@ -36,3 +36,14 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
     assert batch.count() == certs.select("LMK_KEY").distinct().count()
     for t in (forward, backward):
         assert t.exceptAll(batch).count() == 0 and batch.exceptAll(t).count() == 0
+
+
+def test_versions_are_dealt_by_key_before_any_sort(spark):
+    rows = [("a", "old", 1), ("a", "new", 2), ("a", "new", 2), ("b", "unlisted", 3), ("b", "old", 4), (None, "new", 5)]
+    certs = spark.createDataFrame(rows, "LMK_KEY string, SOURCE_ARCHIVE string, n int")
+    listing = spark.createDataFrame([("old", 1), ("new", 2)], "file_name string, published_at int")
+    latest = windows.latest_version(certs, listing)
+    assert latest.columns == certs.columns
+    assert sorted(map(tuple, latest.collect())) == [("a", "new", 2), ("b", "old", 4)]
+    plan = latest._jdf.queryExecution().sparkPlan().toString() + latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange hashpartitioning(LMK_KEY"):]
