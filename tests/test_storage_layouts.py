@@ -2,6 +2,7 @@
 
 import numpy as np
 import shutil
+import uuid
 
 from dwellstat.learn import cells as C
 from dwellstat.models.moments import independent_columns
@@ -64,5 +65,5 @@ def test_a_partitioned_table_is_written_without_sorting_its_rows(spark):
         seen.append(int(spark.conf.get(setting, "0")))
         return spark.range(0, 300, 1, 1).selectExpr("id", "id % 2 AS half")
     before = spark.conf.get(setting, None)
-    assert workspace.materialized(spark, "unsorted", "of-300", build, ["half"]).count() == 300
+    assert workspace.materialized(spark, "unsorted", uuid.uuid4().hex, build, ["half"]).count() == 300
     assert seen[0] >= 2 and spark.conf.get(setting, None) == before  # a file for each value stays open, so Spark plans no sort
