@@ -86,3 +86,14 @@ def test_approximate_tables_within_bounds(spark, mid_dir):
     for r in exact:
         assert approx[r["LOCAL_AUTHORITY"]]["n_rows"] == r["n"]
         assert abs(approx[r["LOCAL_AUTHORITY"]]["approx_dwellings"] - r["d"]) <= 0.05 * r["d"]
+
+
+def test_a_split_by_key_moves_no_rows(spark):
+    df = spark.range(3000).selectExpr("id", "if(id % 10 = 0, null, concat('k', id % 700)) k")
+    out = sampling.group_split(df, "k", 0.2, 42)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    test = out.where("split = 'test'")
+    assert test.select("k").distinct().count() == int(0.2 * df.where("k is not null").select("k").distinct().count())
+    assert out.count() == 3000 and test.where("k is null").count() == 0
+    assert test.join(out.where("split = 'train'"), "k").count() == 0
