@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from dwellstat.learn import fixed
+from dwellstat.learn import fixed, jobs
 from dwellstat.learn import metrics as MX
 from dwellstat.learn import penalised
 from dwellstat.learn import shap as SH
@@ -254,3 +254,21 @@ def test_shap_values_of_a_tree_match_orders_of_features():
             before = [o[:o.index(f)] for o in orders]
             assert found[f] == pytest.approx(np.mean([expected(0, row, {*b, f}) - expected(0, row, b) for b in before]))
     assert base == pytest.approx(expected(0, x[0], ()))
+
+
+def test_the_logistic_fit_matches_iterations_over_rows(spark):
+    df, pdf = rows(spark, n=900, seed=9)
+    enc = fit_encoding(df)
+    b0, b = penalised.logistic(df, enc, "BELOW_C", 1.0)
+    x, y = encoded(pdf, enc), pdf.BELOW_C.astype(float).values
+    chance = 1 / (1 + np.exp(-(b0 + x @ b)))
+    assert np.allclose(x.T @ (y - chance), b, atol=1e-6) and abs((y - chance).sum()) < 1e-6
+
+
+def test_learners_share_the_split_rows_and_sum_them_by_category(spark, scratch):
+    df, _ = rows(spark, n=700)
+    jobs.write_model_rows(df, scratch)
+    p = jobs.prepared(spark, scratch)
+    assert (p.train.count(), p.test.count()) == (560, 140)
+    own, plain = jobs.training_cells(p), cells_of(p.encoded(p.train), "features", jobs.LABEL)
+    assert all(np.allclose(getattr(own, name), getattr(plain, name)) for name in ("x", "bin", "n", "y", "ss", "edges", "z"))
