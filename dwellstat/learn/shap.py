@@ -18,8 +18,7 @@ import math
 import os
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.learn.cells import cell_columns
@@ -111,14 +110,14 @@ def ensemble_shap(trees: list[dict], weights: list[float], x: np.ndarray, width:
     return total, base
 
 
-def shap_frame(rows: DataFrame, features: str, trees: list[dict], weights: list[float],
+def shap_frame(rows: DataFrame, features: str | tuple[Column, Column], trees: list[dict], weights: list[float],
                keep: list[str]) -> DataFrame:
     """Per row: the kept columns, the attributions (one per slot), the expected value and the sum.
 
-    `features` is a vector of 0/1 slots and one number at its end, which the trees cut at their thresholds.
+    `features` has 0/1 slots and one number, as for `cell_columns`, which the trees cut at their thresholds.
     """
-    probe = rows.select(F.size(vector_to_array(features)).alias("w")).first()
-    width = int(probe["w"]) if probe is not None else int(max([int(f) for t in trees for f in t["feature"]] + [0]) + 1)
+    probe = rows.select(F.size(cell_columns(features, np.zeros(0))["__slots"]).alias("w")).first()
+    width = int(probe["w"]) + 1 if probe is not None else int(max([int(f) for t in trees for f in t["feature"]] + [0]) + 1)
     edges = np.unique(np.concatenate([t["threshold"][t["feature"] == width - 1] for t in trees]))
     ends = np.append(edges, np.inf)
 
@@ -129,7 +128,7 @@ def shap_frame(rows: DataFrame, features: str, trees: list[dict], weights: list[
             x = np.column_stack([np.stack(pdf["__slots"].to_numpy()), ends[pdf["__bin"]]]).astype(np.float64)
             phi, base = ensemble_shap(trees, weights, x, width)
             yield pdf.assign(shap=list(phi), expected_value=base, shap_sum=base + phi.sum(axis=1))
-    keyed = rows.select(*keep, *[c.alias(n) for n, c in cell_columns(vector_to_array(features), edges).items()])
+    keyed = rows.select(*keep, *[c.alias(n) for n, c in cell_columns(features, edges).items()])
     cells = keyed.select("__slots", "__bin").distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
     schema = "__slots array<tinyint>, __bin int, shap array<double>, expected_value double, shap_sum double"
     return (keyed.join(F.broadcast(cells.mapInPandas(run, schema)), ["__slots", "__bin"], "left")

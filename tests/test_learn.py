@@ -272,3 +272,17 @@ def test_learners_share_the_split_rows_and_sum_them_by_category(spark, scratch):
     assert (p.train.count(), p.test.count()) == (560, 140)
     own, plain = jobs.training_cells(p), cells_of(p.encoded(p.train), "features", jobs.LABEL)
     assert all(np.allclose(getattr(own, name), getattr(plain, name)) for name in ("x", "bin", "n", "y", "ss", "edges", "z"))
+
+
+def test_rows_are_scored_and_explained_without_being_encoded(spark, scratch):
+    jobs.write_model_rows(rows(spark)[0], scratch)
+    p = jobs.prepared(spark, scratch)
+    model = boost(jobs.training_cells(p), 5, 2, 0.1)
+    model.save(spark, f"{scratch}/boosted")
+    trees = [t | {"cats": [None] * len(t["left"])} for t in model.trees]
+    coded, encoded_rows = p.coded(p.test), p.encoded(p.test)
+    found = [(with_predictions(r, f, {"b": f"{scratch}/boosted"}).select("LMK_KEY", "b"), SH.shap_frame(r, f, trees, model.weights, ["LMK_KEY"]))
+             for r, f in ((coded, jobs.parts(p.enc)), (encoded_rows, "features"))]
+    for own, plain in zip(*found):
+        assert sorted(own.collect()) == sorted(plain.collect())
+        assert own.count() == p.test.count() and "UDF" not in own._jdf.queryExecution().optimizedPlan().toString()
