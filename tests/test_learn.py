@@ -286,3 +286,12 @@ def test_rows_are_scored_and_explained_without_being_encoded(spark, scratch):
     for own, plain in zip(*found):
         assert sorted(own.collect()) == sorted(plain.collect())
         assert own.count() == p.test.count() and "UDF" not in own._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_steps_of_the_logistic_fit_run_the_same_code(spark):
+    data = rows(spark, n=600)[0]
+    enc, compiled = fit_encoding(data), spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    penalised.logistic(data, enc, "BELOW_C")
+    before = compiled.getCount()
+    penalised.logistic(data, enc, "BELOW_C", alpha=3.0)
+    assert compiled.getCount() == before
